@@ -194,3 +194,19 @@ def with_fact_rows(sql: str) -> str:
         f"WITH fact_rows AS (SELECT * FROM ({ORDER_FACT_SQL}) f "
         f"WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL)\n{sql}"
     )
+
+
+# Reference SQL prelude defining fact, clean_fact, keyed_fact and fact_rows.
+FACT_CTES = (
+    f"WITH fact AS ({ORDER_FACT_SQL}),\n"
+    "clean_fact AS (SELECT * FROM fact WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in FACT_COLUMNS)
+    + "),\n"
+    "keyed_fact AS (SELECT * FROM fact WHERE customer_unique_id IS NOT NULL),\n"
+    "fact_rows AS (SELECT * FROM keyed_fact WHERE order_purchase_timestamp IS NOT NULL)"
+)
+
+
+def with_fact_ctes(sql: str) -> str:
+    """Prefix ``sql`` (starting with ``, name AS (...)`` or ``SELECT``) with FACT_CTES."""
+    return FACT_CTES + "\n" + sql
