@@ -12,6 +12,7 @@ result is exact whatever the number of ranges.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,3 +104,42 @@ def exact_quantiles(
         a, b = values[lo], values[hi]
         out.append(a + (h - lo) * (b - a))
     return out
+
+
+def weighted_exact_quantiles(
+    df: DataFrame, col: str, probs: Sequence[float], ranges: int | None = None
+) -> list[float | None]:
+    """Exact, linearly interpolated quantiles of ``col`` over all rows of ``df``.
+
+    Rows are first collapsed to (value, count) - map-side partial aggregation
+    makes a hot value cost nothing - and the distinct values are ranked
+    globally with a running count. The value at row rank r is the one whose
+    running count first exceeds r. Only the needed order statistics reach the
+    driver. Nulls are ignored.
+    """
+    counts = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ranked = global_running(counts, [F.col("_v")], sum_col="_c", ranges=ranges)
+    n = ranked.agg(F.sum("_c")).first()[0]
+    if not n:
+        return [None for _ in probs]
+    wanted = {}
+    for p in probs:
+        h = (n - 1) * p
+        lo = int(h // 1)
+        hi = min(lo + 1, n - 1)
+        wanted[p] = (h, lo, hi)
+    needed = sorted({i for _, lo, hi in wanted.values() for i in (lo, hi)})
+    start = F.col("_running") - F.col("_c")
+    hits = ranked.where(
+        reduce(lambda a, b: a | b, [(start <= r) & (F.col("_running") > r) for r in needed])
+    ).select("_v", start.alias("_start"), "_running").collect()
+    value_at = {}
+    for r in needed:
+        for h in hits:
+            if h["_start"] <= r < h["_running"]:
+                value_at[r] = h["_v"]
+    return [value_at[lo] + (h - lo) * (value_at[hi] - value_at[lo]) for h, lo, hi in wanted.values()]

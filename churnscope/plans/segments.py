@@ -35,7 +35,7 @@ from churnscope.functions.time import add_days, elapsed_days
 from churnscope.operators.ordering import global_running
 from churnscope.operators.stats import approx_edges, percentile_edges, shares, union_all, with_global
 from churnscope.plans.fact import clean_order_fact, with_clean_fact, with_fact_ctes
-from churnscope.session import new_output_dir
+from churnscope.session import checkpointed, new_output_dir
 from churnscope.sources.files import write_json_lines
 from churnscope.sources.tables import load_fact_tables
 
@@ -89,6 +89,7 @@ def person_values(fact: DataFrame, key: str = KEY, ts: str = TS, grain: str = "f
             F.sum("payment_value").alias("monetary"),
             F.stddev_samp("payment_value").alias("std_dev"),
         )
+    per = checkpointed(per)
     as_of = per.agg(F.max("_last").alias("_latest")).select(add_days("_latest", 1).alias("_as_of"))
     cols = [
         key,
@@ -535,3 +536,21 @@ SELECT dimension, value, customers, customers / persons AS share FROM (
   UNION ALL SELECT 'x_category', x_category, count(*) FROM segments
   WHERE x_category IS NOT NULL GROUP BY x_category) d, n"""
 )
+
+
+def _risk_distribution_sql() -> str:
+    from churnscope.plans.rfm import CHURN_RISK_LABELS_SQL
+
+    return over_segments(
+        f""", labels AS ({CHURN_RISK_LABELS_SQL}),
+d AS (
+  SELECT 'A' AS variant, CASE churn_risk WHEN 3 THEN 'high' WHEN 2 THEN 'medium' WHEN 1 THEN 'low' END AS churn_risk,
+         count(*) AS customers FROM labels WHERE churn_risk IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'B', churn_risk, count(*) FROM segments WHERE churn_risk IS NOT NULL GROUP BY 2)
+SELECT variant, churn_risk, customers, customers / sum(customers) OVER (PARTITION BY variant) AS share FROM d"""
+    )
+
+
+# Reference SQL for risk_distribution.
+RISK_DISTRIBUTION_SQL = _risk_distribution_sql()

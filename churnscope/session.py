@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark remove the checkpoint files it wrote once they are unreachable.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -68,3 +70,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_output_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh, unique folder under the shared root for one job's output."""
     return f"{shared_root(spark)}/runs/{job_name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for per-person tables that several later passes (global maxima,
+    quantiles, rankings) read: the expensive plan below runs once, and a lost
+    executor re-reads the checkpoint instead of recomputing the fact join.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
