@@ -16,10 +16,20 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row, no index, overwriting ``path``."""
-    df.write.mode("overwrite").option("header", True).option(
-        "timestampNTZFormat", TIMESTAMP_FORMAT
-    ).csv(path)
+    """CSV with a header row, no index, overwriting ``path``.
+
+    Quotes are escaped by doubling (as most CSV readers expect) and leading or
+    trailing spaces are kept, so padded text survives a round trip.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .csv(path)
+    )
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
