@@ -174,35 +174,42 @@ def split_features(fact: DataFrame, cutoff: datetime.datetime = SPLIT_CUTOFF) ->
     )
 
 
-def training_sets(fact: DataFrame, labels: DataFrame, cutoff: datetime.datetime = SPLIT_CUTOFF) -> DataFrame:
-    """Train and test features with label = churn_risk - 1, fitted on train only."""
-    raw = split_features(fact, cutoff).join(labels.select(KEY, "churn_risk"), KEY)
-    train = raw.where(F.col("split") == "train")
+def standardize(df: DataFrame, train: DataFrame, cols) -> DataFrame:
+    """z-score ``cols`` with the train mean and population deviation (constant gives 0)."""
     moments = train.agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in NUMERIC_FEATURES],
-        *[F.stddev_pop(c).alias(f"_s_{c}") for c in NUMERIC_FEATURES],
+        *[F.avg(c).alias(f"_m_{c}") for c in cols],
+        *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols],
     )
-    scaled = with_global(raw, moments)
-    for c in NUMERIC_FEATURES:
+    out = with_global(df, moments)
+    for c in cols:
         sd = F.col(f"_s_{c}")
-        scaled = scaled.withColumn(
-            c, F.when((sd.isNull()) | (sd == 0), F.lit(0.0)).otherwise((F.col(c) - F.col(f"_m_{c}")) / sd)
+        out = out.withColumn(
+            c, F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((F.col(c) - F.col(f"_m_{c}")) / sd)
         )
-    city_counts = train.groupBy(F.col("_city").alias("_v")).agg(F.count(F.lit(1)).alias("city_frequency"))
-    category_counts = train.groupBy(F.col("_category").alias("_v")).agg(
-        F.count(F.lit(1)).alias("category_frequency")
-    )
-    # One row per distinct city or category of the train side: bounded lookups.
-    encoded = (
-        scaled.join(F.broadcast(city_counts.withColumnRenamed("_v", "_city")), "_city", "left")
-        .join(F.broadcast(category_counts.withColumnRenamed("_v", "_category")), "_category", "left")
-    )
+    return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+
+
+def frequency_encode(df: DataFrame, train: DataFrame, col: str, out_col: str) -> DataFrame:
+    """Replace ``col`` by its row count in ``train``; values unseen there give 0."""
+    counts = train.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias(out_col))
+    # One row per distinct train value (a category or a city): a bounded lookup.
+    joined = df.join(F.broadcast(counts.withColumnRenamed("_v", col)), col, "left")
+    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)).cast("bigint"))
+
+
+def training_sets(fact: DataFrame, labels: DataFrame, cutoff: datetime.datetime = SPLIT_CUTOFF) -> DataFrame:
+    """Train and test features with label = churn_risk - 1, fitted on train only."""
+    raw = split_features(fact, cutoff).join(labels.select(KEY, "churn_risk"), KEY)
+    train = raw.where(F.col("split") == "train")
+    scaled = standardize(raw, train, NUMERIC_FEATURES)
+    encoded = frequency_encode(scaled, train, "_city", "city_frequency")
+    encoded = frequency_encode(encoded, train, "_category", "category_frequency")
     return encoded.select(
         "split",
         KEY,
         *NUMERIC_FEATURES,
-        F.coalesce("city_frequency", F.lit(0)).cast("bigint").alias("city_frequency"),
-        F.coalesce("category_frequency", F.lit(0)).cast("bigint").alias("category_frequency"),
+        "city_frequency",
+        "category_frequency",
         (F.col("churn_risk") - 1).cast("int").alias("label"),
     )
 
