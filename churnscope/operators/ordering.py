@@ -3,7 +3,7 @@
 A window with no ``partitionBy`` sends every row to a single task. Instead the
 rows are range-partitioned on the full sort key (which must be a total order,
 so a hot value is split across partitions by the tie-breaking key), the range
-index is stored with the rows and the result is checkpointed so that every
+index is stored with the rows and the result is materialized so that every
 later job sees the same assignment. Per-range totals (one row per range) are
 turned into offsets, and each range computes its running values locally. The
 result is exact whatever the number of ranges.
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.session import ensure_checkpoint_dir
+from churnscope.session import materialized
 
 RANGE = "_range"
 
@@ -28,13 +28,9 @@ def range_ordered(df: DataFrame, order: Sequence[Column], ranges: int | None = N
     Every row of range ``i`` sorts before every row of range ``j > i``.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        df.repartitionByRange(n, *order)
-        .withColumn(RANGE, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = df.repartitionByRange(n, *order).withColumn(RANGE, F.spark_partition_id())
+    return materialized(ranged, "ranked")
 
 
 def global_running(

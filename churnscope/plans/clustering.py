@@ -27,7 +27,7 @@ from churnscope.operators.stats import union_all
 from churnscope.plans.features import KEPT_FEATURES, PROFILE_FEATURES, customer_profiles, wide_profiles
 from churnscope.plans.fact import clean_order_fact
 from churnscope.plans.rfm import LABEL_SCHEMA, churn_risk_labels_job
-from churnscope.session import checkpointed, new_output_dir
+from churnscope.session import materialized, new_output_dir
 from churnscope.sources.files import read_labels, write_csv, write_labels
 from churnscope.sources.tables import load_fact_tables
 
@@ -75,7 +75,7 @@ def cluster_labels(wide: DataFrame, k: int = 3) -> DataFrame:
 
 def cluster_count_sweep(features: DataFrame, cols=KEPT_FEATURES, ks=range(2, 8)) -> DataFrame:
     """Inertia and mean squared-distance silhouette for each k."""
-    data = checkpointed(_vectors(features, cols).select("features"))
+    data = materialized(_vectors(features, cols).select("features"))
     evaluator = ClusteringEvaluator(distanceMeasure="squaredEuclidean", featuresCol="features")
     rows = []
     for k in ks:
@@ -139,7 +139,7 @@ def _clean(spark, data_dir):
 
 def kmeans_segments_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Cluster the profiles and write (person, cluster) labels as JSON lines."""
-    profiles = checkpointed(customer_profiles(_clean(spark, data_dir)))
+    profiles = materialized(customer_profiles(_clean(spark, data_dir)))
     labels = kmeans_segments(profiles)
     path = out_path or new_output_dir(spark, "kmeans_segments")
     write_labels(labels, KEY, "cluster", path)
@@ -148,7 +148,7 @@ def kmeans_segments_job(spark: SparkSession, data_dir: str, out_path: str | None
 
 def cluster_labels_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Cluster the kept wide features and write them with the labels as CSV."""
-    wide = checkpointed(wide_profiles(_clean(spark, data_dir)))
+    wide = materialized(wide_profiles(_clean(spark, data_dir)))
     labels = cluster_labels(wide)
     path = out_path or new_output_dir(spark, "cluster_labels")
     write_csv(labels, path)
@@ -156,7 +156,7 @@ def cluster_labels_job(spark: SparkSession, data_dir: str, out_path: str | None
 
 
 def cluster_count_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    wide = checkpointed(wide_profiles(_clean(spark, data_dir)))
+    wide = materialized(wide_profiles(_clean(spark, data_dir)))
     return cluster_count_sweep(wide.select(*KEPT_FEATURES))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnscope.operators.cleaning import drop_sparse_columns, null_count_expr
 from churnscope.operators.stats import duplicate_count, null_profile, union_all
 from churnscope.plans.fact import FACT_COLUMNS, order_fact, with_fact_ctes
-from churnscope.session import checkpointed, new_output_dir
+from churnscope.session import materialized, new_output_dir
 from churnscope.sources.schemas import TABLE_SCHEMAS
 from churnscope.sources.tables import MissingColumnError, load_fact_tables, table_path
 
@@ -140,10 +140,10 @@ def duplicate_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_columns_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report sparse columns and write every table without them.
 
-    The shares are computed once (one aggregate per table) and checkpointed;
+    The shares are computed once (one aggregate per table) and materialized;
     the bounded list of dropped columns then drives the narrowed writes.
     """
-    shares = checkpointed(sparse_columns(spark, data_dir))
+    shares = materialized(sparse_columns(spark, data_dir))
     dropped: dict[str, list[str]] = {}
     for row in shares.where(F.col("dropped")).select("table_name", "column_name").collect():
         dropped.setdefault(row["table_name"], []).append(row["column_name"])

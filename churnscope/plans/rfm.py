@@ -27,7 +27,7 @@ from churnscope.functions.binning import rank_against
 from churnscope.functions.time import elapsed_days
 from churnscope.operators.stats import describe, percentile_edges, with_global
 from churnscope.plans.fact import clean_order_fact, fact_rows, with_clean_fact, with_fact_rows
-from churnscope.session import checkpointed, new_output_dir
+from churnscope.session import materialized, new_output_dir
 from churnscope.sources.files import write_csv, write_json_lines
 from churnscope.sources.tables import load_fact_tables
 
@@ -45,7 +45,7 @@ def rfm_counts(fact: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
         F.count_distinct("order_id").alias("frequency"),
         F.count("product_id").alias("monetary"),
     )
-    per = checkpointed(per)
+    per = materialized(per)
     latest = per.agg(F.max("_last").alias("_as_of"))
     return with_global(per, latest).select(
         key,

@@ -35,7 +35,7 @@ from churnscope.functions.time import add_days, elapsed_days
 from churnscope.operators.ordering import global_running
 from churnscope.operators.stats import approx_edges, percentile_edges, shares, union_all, with_global
 from churnscope.plans.fact import clean_order_fact, with_clean_fact, with_fact_ctes
-from churnscope.session import checkpointed, new_output_dir
+from churnscope.session import materialized, new_output_dir
 from churnscope.sources.files import write_json_lines
 from churnscope.sources.tables import load_fact_tables
 
@@ -89,7 +89,7 @@ def person_values(fact: DataFrame, key: str = KEY, ts: str = TS, grain: str = "f
             F.sum("payment_value").alias("monetary"),
             F.stddev_samp("payment_value").alias("std_dev"),
         )
-    per = checkpointed(per)
+    per = materialized(per)
     as_of = per.agg(F.max("_last").alias("_latest")).select(add_days("_latest", 1).alias("_as_of"))
     cols = [
         key,
@@ -243,7 +243,7 @@ SEGMENT_COLUMNS = (
 def customer_segments(fact: DataFrame) -> DataFrame:
     """The full segment table, one row per person of the clean fact."""
     per = person_values(fact)
-    ranked = rank_by_value(per)  # checkpointed: reused by every pass below
+    ranked = rank_by_value(per)  # materialized: reused by every pass below
     totals = ranked.agg(F.count(F.lit(1)).alias("n"), F.sum("monetary").alias("total")).first()
     n, total = totals["n"], totals["total"]
     edges = small_domain_edges(ranked, ["recency", "frequency"])

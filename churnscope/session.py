@@ -72,12 +72,16 @@ def new_output_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared_root(spark)}/runs/{job_name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialized(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used for per-person tables that several later passes (global maxima,
-    quantiles, rankings) read: the expensive plan below runs once, and a lost
-    executor re-reads the checkpoint instead of recomputing the fact join.
+    quantiles, rankings) read, and to cut long lineages. The plan below runs
+    exactly once (an eager ``checkpoint()`` of an uncached plan would run it
+    twice), later passes read compact columnar files, and a lost executor
+    re-reads the table instead of recomputing the fact join.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
