@@ -1,0 +1,24 @@
+"""Join shapes that stay splittable under skew."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def full_join_by_parts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left FULL OUTER JOIN right USING (key)`` as three splittable joins.
+
+    The same rows as ``left.join(right, key, "full")``: matched pairs from an
+    inner join, then the rows of each side whose key has no partner (anti
+    joins; a null key never matches, so such rows land here as in the outer
+    join), padded with nulls. Adaptive execution can split a skewed key
+    partition of an inner or anti join across tasks but not of a full outer
+    join, so one hot key no longer lands in a single task. The exchanges of
+    each side are shared by the parts that read it.
+    """
+    both = left.join(right, key, "inner")
+    left_only = left.join(right.select(key), key, "left_anti")
+    right_only = right.join(left.select(key), key, "left_anti")
+    return both.unionByName(left_only, allowMissingColumns=True).unionByName(
+        right_only, allowMissingColumns=True
+    )

@@ -16,7 +16,6 @@ Both steps are one grouping on the remaining columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope.operators.cleaning import distinct_ignoring
 from churnscope.plans.fact import with_fact_ctes
@@ -63,7 +62,7 @@ def wide_export(t: Tables) -> DataFrame:
         .join(t.get("order_lines"), "seller_id", "right")
         .distinct()
         .join(t.get("products"), "product_id", "left")
-        .join(F.broadcast(t.get("category_translation")), "product_category_name", "left")
+        .join(t.get("category_translation"), "product_category_name", "left")
     )
     orders = (
         t.get("order_headers")

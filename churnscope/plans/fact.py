@@ -15,7 +15,9 @@ seller. The plan here computes the same multiset of rows differently:
   lines and order-level attributes (buyer) to the headers *before* the single
   join on ``order_id``, so the fan-out rows are never shuffled again;
 * full outer joins on one key are associative, so payments and reviews are
-  combined first and then joined to the headers-with-lines;
+  combined first and then joined to the headers-with-lines; each full join
+  runs as an inner join plus two anti-joins, which adaptive execution can
+  split when one order is hot;
 * the outer-only rows of the dimension full joins (products, buyers and
   sellers that match no fact row) are added back with anti-joins.
 
@@ -31,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.cleaning import complete_cases, require_key
+from churnscope.operators.joins import full_join_by_parts
 from churnscope.session import new_output_dir
 from churnscope.sources.tables import Tables, load_fact_tables
 
@@ -86,17 +89,15 @@ def order_fact(t: Tables) -> DataFrame:
     reviews = t.get("order_reviews").select(*REVIEW_COLUMNS)
     buyers = t.get("buyers")
     sellers = t.get("sellers")
-    # The translation table has one row per product category, a small,
-    # fixed domain, so it is always broadcast.
-    products = t.get("products").join(
-        F.broadcast(t.get("category_translation")), "product_category_name", "left"
-    )
+    # The translation table has one row per product category; Spark
+    # broadcasts it when its measured size is under the broadcast threshold.
+    products = t.get("products").join(t.get("category_translation"), "product_category_name", "left")
 
     lines_wide = lines.join(products, "product_id", "left").join(sellers, "seller_id", "left")
     headers_wide = headers.join(buyers, "customer_id", "left")
     order_side = headers_wide.join(lines_wide, "order_id", "left")
-    money_side = payments.join(reviews, "order_id", "full")
-    matched = order_side.join(money_side, "order_id", "full")
+    money_side = full_join_by_parts(payments, reviews, "order_id")
+    matched = full_join_by_parts(order_side, money_side, "order_id")
 
     # Dimension rows that no fact row matched appear once, padded with nulls.
     kept_lines = lines.join(headers.select("order_id"), "order_id", "left_semi")

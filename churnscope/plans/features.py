@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.time import elapsed_seconds
+from churnscope.operators.ordering import global_running
 from churnscope.operators.stats import correlation_pairs, with_global
 from churnscope.plans.fact import clean_order_fact, with_fact_ctes
 from churnscope.plans.rfm import churn_labels
@@ -61,11 +62,11 @@ def label_codes(df: DataFrame, cols) -> DataFrame:
     out = df
     for c in cols:
         values = df.where(F.col(c).isNotNull()).select(c).distinct()
-        # One row per distinct category or city: a bounded dictionary.
-        codes = values.withColumn(
-            "_code", (F.row_number().over(Window.orderBy(F.col(c).asc())) - 1).cast("int")
-        )
-        out = out.join(F.broadcast(codes), c, "left").withColumn(c, F.col("_code")).drop("_code")
+        # Ranked by range partitions, not a one-task window: the number of
+        # distinct cities has no fixed bound. The join broadcasts the codes
+        # only when Spark measures them under its broadcast threshold.
+        codes = global_running(values, [F.col(c).asc()]).select(c, F.col("_pos").cast("int").alias("_code"))
+        out = out.join(codes, c, "left").withColumn(c, F.col("_code")).drop("_code")
     return out
 
 
@@ -192,8 +193,9 @@ def standardize(df: DataFrame, train: DataFrame, cols) -> DataFrame:
 def frequency_encode(df: DataFrame, train: DataFrame, col: str, out_col: str) -> DataFrame:
     """Replace ``col`` by its row count in ``train``; values unseen there give 0."""
     counts = train.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias(out_col))
-    # One row per distinct train value (a category or a city): a bounded lookup.
-    joined = df.join(F.broadcast(counts.withColumnRenamed("_v", col)), col, "left")
+    # One row per distinct train value; Spark broadcasts it only when its
+    # measured size is under the broadcast threshold.
+    joined = df.join(counts.withColumnRenamed("_v", col), col, "left")
     return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)).cast("bigint"))
 
 

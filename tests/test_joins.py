@@ -1,0 +1,39 @@
+"""The split full join returns exactly the rows of Spark's full outer join."""
+
+import random
+
+from churnscope.operators.joins import full_join_by_parts
+
+
+def _rows(df):
+    rows = [tuple(r) for r in df.select(sorted(df.columns)).collect()]
+    return sorted(rows, key=lambda row: [(v is None, str(v)) for v in row])
+
+
+def _sides(spark, seed):
+    rng = random.Random(seed)
+    # Key "hot" carries about a third of each side; None keys and keys found
+    # on one side only are included on purpose.
+    keys = ["hot", "a", "b", "c", None]
+    left = [(rng.choice(keys) if rng.random() > 0.34 else "hot", i) for i in range(60)]
+    right = [(rng.choice(keys + ["d"]) if rng.random() > 0.34 else "hot", f"r{i}") for i in range(40)]
+    left.append(("only_left", 999))
+    return (
+        spark.createDataFrame(left, "k string, lv int"),
+        spark.createDataFrame(right, "k string, rv string"),
+    )
+
+
+def test_split_full_join_equals_full_outer_join(spark):
+    for seed in (1, 2, 3):
+        left, right = _sides(spark, seed)
+        expected = left.join(right, "k", "full")
+        got = full_join_by_parts(left, right, "k")
+        assert _rows(got) == _rows(expected)
+
+
+def test_split_full_join_with_an_empty_side(spark):
+    left, right = _sides(spark, 4)
+    empty = right.limit(0)
+    assert _rows(full_join_by_parts(left, empty, "k")) == _rows(left.join(empty, "k", "full"))
+    assert _rows(full_join_by_parts(empty, left, "k")) == _rows(empty.join(left, "k", "full"))
