@@ -255,16 +255,23 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     return segs.select(*SEGMENT_COLUMNS)
 
 
-def rfm_quartiles(fact: DataFrame) -> DataFrame:
-    """Quartile bins, their sum and weighted value per person."""
-    per = person_values(fact)
-    ranked = rank_by_value(per)
+def scored_values(fact: DataFrame) -> DataFrame:
+    """Variant-B values per person with exact quartile bins and scores."""
+    ranked = rank_by_value(person_values(fact))
     n = ranked.count()
     edges = small_domain_edges(ranked, ["recency", "frequency"])
     edges["monetary"] = money_edges_from_ranked(ranked, n)
-    return score_columns(quartile_bins(ranked, edges)).select(
-        KEY, "r_quartile", "f_quartile", "m_quartile", "rfm_score", "rfm_weighted"
-    )
+    return score_columns(quartile_bins(ranked, edges))
+
+
+def rfm_quartiles(fact: DataFrame) -> DataFrame:
+    """Quartile bins, their sum and weighted value per person."""
+    return scored_values(fact).select(KEY, "r_quartile", "f_quartile", "m_quartile", "rfm_score", "rfm_weighted")
+
+
+def value_risk(fact: DataFrame) -> DataFrame:
+    """Variant-B churn risk per person, without the ABC and XYZ passes."""
+    return risk_column(scored_values(fact)).select(KEY, "churn_risk")
 
 
 def approx_rfm_quartiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -315,7 +322,7 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
 RISK_NAMES = {3: "high", 2: "medium", 1: "low"}
 
 
-def risk_distribution(labels_a: DataFrame, segments_b: DataFrame) -> DataFrame:
+def risk_distribution(labels_a: DataFrame, risk_b: DataFrame) -> DataFrame:
     """Persons and share per churn-risk class for variants A and B."""
     a = (
         labels_a.where(F.col("churn_risk").isNotNull())
@@ -324,7 +331,7 @@ def risk_distribution(labels_a: DataFrame, segments_b: DataFrame) -> DataFrame:
         .withColumn("variant", F.lit("A"))
     )
     b = (
-        segments_b.where(F.col("churn_risk").isNotNull())
+        risk_b.where(F.col("churn_risk").isNotNull())
         .groupBy("churn_risk")
         .agg(F.count(F.lit(1)).alias("customers"))
         .withColumn("variant", F.lit("B"))
@@ -407,7 +414,7 @@ def risk_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.plans.rfm import churn_labels
 
     fact = _clean(spark, data_dir)
-    return risk_distribution(churn_labels(fact), customer_segments(fact))
+    return risk_distribution(churn_labels(fact), value_risk(fact))
 
 
 # ---- reference SQL (DuckDB) -----------------------------------------------

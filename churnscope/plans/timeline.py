@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.time import month_end, month_start
 from churnscope.operators.stats import with_global
 from churnscope.plans.fact import clean_order_fact, fact_rows
-from churnscope.plans.segments import customer_segments, over_segments, write_segments
+from churnscope.plans.segments import customer_segments, over_segments, value_risk, write_segments
 from churnscope.sources.tables import load_fact_tables
 
 KEY = "customer_unique_id"
@@ -68,9 +68,9 @@ def segment_timeline(rows: DataFrame, segments: DataFrame) -> DataFrame:
     return monthly_label_rows(rows, segments, "segment")
 
 
-def risk_timeline(rows: DataFrame, segments: DataFrame) -> DataFrame:
+def risk_timeline(rows: DataFrame, risk: DataFrame) -> DataFrame:
     """Fact rows per month end and churn-risk class (high, medium, low)."""
-    return monthly_label_rows(rows, segments, "churn_risk", fixed=RISK_CLASSES)
+    return monthly_label_rows(rows, risk, "churn_risk", fixed=RISK_CLASSES)
 
 
 def segment_timeline_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def segment_timeline_job(spark: SparkSession, data_dir: str, out_path: str | Non
 
 def risk_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = clean_order_fact(load_fact_tables(spark, data_dir))
-    return risk_timeline(fact, customer_segments(fact))
+    return risk_timeline(fact, value_risk(fact))
 
 
 # Reference SQL for segment_timeline.
