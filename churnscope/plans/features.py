@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 
 from churnscope.functions.time import elapsed_seconds
 from churnscope.operators.ordering import global_running
-from churnscope.operators.stats import correlation_pairs, with_global
+from churnscope.operators.stats import correlation_pairs, union_all, with_global
 from churnscope.plans.fact import clean_order_fact, with_fact_ctes
 from churnscope.plans.rfm import churn_labels
+from churnscope.session import materialized
 from churnscope.sources.tables import load_fact_tables
 
 KEY = "customer_unique_id"
@@ -58,15 +59,27 @@ def modal(col: str) -> Column:
 
 
 def label_codes(df: DataFrame, cols) -> DataFrame:
-    """Replace each text column by its 0-based rank among the column's distinct values."""
+    """Replace each text column by its 0-based rank among the column's distinct values.
+
+    The distinct values of all columns are ranked together, ordered by column
+    then value, by range partitions rather than a one-task window (the number
+    of distinct cities has no fixed bound); a column's codes start at its first
+    position. The joins broadcast the codes only when Spark measures them under
+    its broadcast threshold.
+    """
+    values = union_all(
+        [
+            df.where(F.col(c).isNotNull()).select(F.lit(i).alias("_col"), F.col(c).alias("_val")).distinct()
+            for i, c in enumerate(cols)
+        ]
+    )
+    ranked = global_running(values, [F.col("_col").asc(), F.col("_val").asc()])
+    first = ranked.groupBy("_col").agg(F.min("_pos").alias("_first"))
+    codes = ranked.join(first, "_col").select("_col", "_val", (F.col("_pos") - F.col("_first")).cast("int").alias("_code"))
     out = df
-    for c in cols:
-        values = df.where(F.col(c).isNotNull()).select(c).distinct()
-        # Ranked by range partitions, not a one-task window: the number of
-        # distinct cities has no fixed bound. The join broadcasts the codes
-        # only when Spark measures them under its broadcast threshold.
-        codes = global_running(values, [F.col(c).asc()]).select(c, F.col("_pos").cast("int").alias("_code"))
-        out = out.join(codes, c, "left").withColumn(c, F.col("_code")).drop("_code")
+    for i, c in enumerate(cols):
+        lookup = codes.where(F.col("_col") == i).select(F.col("_val").alias(c), "_code")
+        out = out.join(lookup, c, "left").withColumn(c, F.col("_code")).drop("_code")
     return out
 
 
@@ -81,6 +94,8 @@ def customer_profiles(fact: DataFrame) -> DataFrame:
         modal(CATEGORY).alias("favorite_category"),
         modal(CITY).alias("main_city"),
     )
+    # Written once: the code ranking and the final join both read it.
+    per = materialized(per, "customer_profiles")
     return label_codes(per, ["favorite_category", "main_city"]).select(
         KEY,
         "total_orders",
@@ -123,6 +138,8 @@ def wide_profiles(fact: DataFrame) -> DataFrame:
         modal(CATEGORY).alias("most_frequent_product_category"),
         modal(CITY).alias("customer_city"),
     )
+    # Written once: the code ranking and the final join both read it.
+    per = materialized(per, "wide_profiles")
     return label_codes(per, ["most_frequent_product_category", "customer_city"])
 
 
