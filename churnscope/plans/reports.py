@@ -350,6 +350,51 @@ def score_by_season(fact: DataFrame) -> DataFrame:
     return per.select("season", season_position("season").alias("position"), "rows", "mean_score")
 
 
+# ---- delivery promises -----------------------------------------------------
+
+
+def _late() -> Column:
+    """Delivered on a later calendar day than the estimated delivery date."""
+    return F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+
+
+def _delay_days() -> Column:
+    """Calendar days from the estimated date to delivery; negative when early."""
+    return F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
+
+
+def delivery_vs_estimate(fact: DataFrame) -> DataFrame:
+    """Orders and the share delivered after their estimated date, per purchase month and state.
+
+    The fact is first reduced to one row per order (the order's month, state
+    and lateness are the same on all its rows), so an order with many lines,
+    payments or reviews counts once.
+    """
+    orders = fact.select(
+        "order_id", month_start(TS).alias("order_month"), "customer_state", _late().alias("_late")
+    ).distinct()
+    return orders.groupBy("order_month", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("_late").cast("bigint")).alias("late_orders"),
+        F.avg(F.col("_late").cast("double")).alias("late_share"),
+    )
+
+
+def seller_scorecard(fact: DataFrame) -> DataFrame:
+    """Per seller: rows, distinct orders, mean delay against the estimate, late share, mean review.
+
+    The seller-side counterpart of the city reports. Means are over fact rows,
+    like the other row-grain reports.
+    """
+    return fact.groupBy("seller_id", "seller_state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("order_id").alias("orders"),
+        F.avg(_delay_days().cast("double")).alias("mean_delay_days"),
+        F.avg(_late().cast("double")).alias("late_share"),
+        F.avg("review_score").alias("mean_review_score"),
+    )
+
+
 # ---- reviews ---------------------------------------------------------------
 
 
@@ -475,6 +520,14 @@ def category_service_job(spark, data_dir):
     return category_service(_clean(spark, data_dir))
 
 
+def delivery_vs_estimate_job(spark, data_dir):
+    return delivery_vs_estimate(_clean(spark, data_dir))
+
+
+def seller_scorecard_job(spark, data_dir):
+    return seller_scorecard(_clean(spark, data_dir))
+
+
 def seller_state_rating_job(spark, data_dir):
     return seller_state_rating(_clean(spark, data_dir))
 
@@ -772,3 +825,23 @@ CUSTOMER_LTV_SQL = with_fact_ctes(
     ", per AS (SELECT customer_id, count(DISTINCT order_id) * avg(CAST(price AS DOUBLE)) AS ltv FROM clean_fact GROUP BY 1)\n"
     + "SELECT * FROM " + _hist_sql("per", "ltv", 50, "accounts")
 )
+
+DELIVERY_VS_ESTIMATE_SQL = with_fact_ctes(
+    """, o AS (
+  SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month, customer_state,
+         CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS late
+  FROM clean_fact)
+SELECT order_month, customer_state, count(*) AS orders, CAST(sum(CAST(late AS BIGINT)) AS BIGINT) AS late_orders,
+       avg(CAST(late AS DOUBLE)) AS late_share
+FROM o GROUP BY 1, 2"""
+)
+
+SELLER_SCORECARD_SQL = with_fact_ctes(
+    """SELECT seller_id, seller_state, count(*) AS rows, count(DISTINCT order_id) AS orders,
+       avg(CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE))
+                AS DOUBLE)) AS mean_delay_days,
+       avg(CAST(CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS DOUBLE))
+         AS late_share,
+       avg(review_score) AS mean_review_score
+FROM clean_fact GROUP BY 1, 2"""
+)
