@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def full_join_by_parts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left FULL OUTER JOIN right USING (key)`` as three splittable joins.
+def full_join_by_parts(left: DataFrame, right: DataFrame, key: str, left_keys: DataFrame | None = None) -> DataFrame:
+    """``left FULL OUTER JOIN right USING (key)`` as a left join plus orphans.
 
-    The same rows as ``left.join(right, key, "full")``: matched pairs from an
-    inner join, then the rows of each side whose key has no partner (anti
-    joins; a null key never matches, so such rows land here as in the outer
-    join), padded with nulls. Adaptive execution can split a skewed key
-    partition of an inner or anti join across tasks but not of a full outer
-    join, so one hot key no longer lands in a single task. The exchanges of
-    each side are shared by the parts that read it.
+    The same rows as ``left.join(right, key, "full")``: every left row with
+    its partners (a left outer join), then the right rows whose key is not on
+    the left, padded with nulls (an anti join; a null key never matches, so
+    such rows land here as in the outer join). Adaptive execution can split a
+    skewed key partition of the left side of a left outer join, but nothing of
+    a full outer join, so a hot key on the left no longer lands in one task.
+
+    The anti join needs only the left's keys. ``left_keys`` may name a narrower
+    table with exactly the same set of keys (for orders joined to their lines:
+    the order headers), so the wide left side is computed once.
     """
-    both = left.join(right, key, "inner")
-    left_only = left.join(right.select(key), key, "left_anti")
-    right_only = right.join(left.select(key), key, "left_anti")
-    return both.unionByName(left_only, allowMissingColumns=True).unionByName(
-        right_only, allowMissingColumns=True
-    )
+    keys = (left_keys if left_keys is not None else left).select(key)
+    kept = left.join(right, key, "left")
+    right_only = right.join(keys, key, "left_anti")
+    return kept.unionByName(right_only, allowMissingColumns=True)

@@ -16,8 +16,8 @@ seller. The plan here computes the same multiset of rows differently:
   join on ``order_id``, so the fan-out rows are never shuffled again;
 * full outer joins on one key are associative, so payments and reviews are
   combined first and then joined to the headers-with-lines; each full join
-  runs as an inner join plus two anti-joins, which adaptive execution can
-  split when one order is hot;
+  runs as a left join plus an anti-join against the left's keys, which
+  adaptive execution can split when one order is hot;
 * the outer-only rows of the dimension full joins (products, buyers and
   sellers that match no fact row) are added back with anti-joins.
 
@@ -97,7 +97,9 @@ def order_fact(t: Tables) -> DataFrame:
     headers_wide = headers.join(buyers, "customer_id", "left")
     order_side = headers_wide.join(lines_wide, "order_id", "left")
     money_side = full_join_by_parts(payments, reviews, "order_id")
-    matched = full_join_by_parts(order_side, money_side, "order_id")
+    # headers LEFT JOIN lines keeps every header, so the headers hold the keys
+    # of the order side.
+    matched = full_join_by_parts(order_side, money_side, "order_id", left_keys=headers)
 
     # Dimension rows that no fact row matched appear once, padded with nulls.
     kept_lines = lines.join(headers.select("order_id"), "order_id", "left_semi")

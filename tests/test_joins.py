@@ -37,3 +37,11 @@ def test_split_full_join_with_an_empty_side(spark):
     empty = right.limit(0)
     assert _rows(full_join_by_parts(left, empty, "k")) == _rows(left.join(empty, "k", "full"))
     assert _rows(full_join_by_parts(empty, left, "k")) == _rows(empty.join(left, "k", "full"))
+
+
+def test_split_full_join_with_narrow_left_keys(spark):
+    left, right = _sides(spark, 5)
+    # A narrower table with the same key set as the left side.
+    keys = left.select("k").distinct()
+    got = full_join_by_parts(left, right, "k", left_keys=keys)
+    assert _rows(got) == _rows(left.join(right, "k", "full"))
