@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.binning import equal_width_bin, quantile_bin
 from churnscope.functions.time import elapsed_days, elapsed_seconds
 from churnscope.operators.stats import percentile_edges, with_global
-from churnscope.plans import cohorts, features, geo, rfm, segments, timeline
+from churnscope.plans import cohorts, features, geo, reports, rfm, segments, timeline
 from churnscope.plans.fact import clean_order_fact, order_fact
 from churnscope.sources.schemas import TABLE_SCHEMAS
 from churnscope.sources.tables import Tables
@@ -264,3 +264,44 @@ def test_frequency_encoding_uses_train_counts(spark):
     test = spark.createDataFrame([("a",), ("c",)], "c string")
     got = {r.c: r.n for r in features.frequency_encode(test, train, "c", "n").collect()}
     assert got == {"a": 2, "c": 0}
+
+
+def _delivery_rows(spark):
+    # Order o1 has three fact rows (fan-out) and arrives on the estimated day,
+    # late in the evening: on time. o2 arrives a day after its estimate: late.
+    # o3 is early, in another state. s1 sells o1 and o2; s2 sells o3.
+    rows = [
+        ("o1", "s1", "SP", "SP", ts(2017, 3, 2), ts(2017, 3, 20, 23, 59), ts(2017, 3, 20), 5),
+        ("o1", "s1", "SP", "SP", ts(2017, 3, 2), ts(2017, 3, 20, 23, 59), ts(2017, 3, 20), 5),
+        ("o1", "s1", "SP", "SP", ts(2017, 3, 2), ts(2017, 3, 20, 23, 59), ts(2017, 3, 20), 3),
+        ("o2", "s1", "SP", "SP", ts(2017, 3, 9), ts(2017, 3, 21, 0, 1), ts(2017, 3, 20), 1),
+        ("o3", "s2", "RJ", "MG", ts(2017, 4, 1), ts(2017, 4, 5), ts(2017, 4, 10), 4),
+    ]
+    return spark.createDataFrame(
+        rows,
+        "order_id string, seller_id string, customer_state string, seller_state string, "
+        "order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+        "order_estimated_delivery_date timestamp_ntz, review_score int",
+    )
+
+
+def test_delivery_vs_estimate_counts_each_order_once(spark):
+    got = {
+        (r.order_month, r.customer_state): (r.orders, r.late_orders, r.late_share)
+        for r in reports.delivery_vs_estimate(_delivery_rows(spark)).collect()
+    }
+    assert got == {
+        (dt.date(2017, 3, 1), "SP"): (2, 1, 0.5),
+        (dt.date(2017, 4, 1), "RJ"): (1, 0, 0.0),
+    }
+
+
+def test_seller_scorecard_by_hand(spark):
+    got = {r.seller_id: r for r in reports.seller_scorecard(_delivery_rows(spark)).collect()}
+    s1, s2 = got["s1"], got["s2"]
+    assert (s1.seller_state, s1.rows, s1.orders) == ("SP", 4, 2)
+    # Delays over rows: 0, 0, 0 (o1) and +1 (o2); late share 1 of 4 rows.
+    assert s1.mean_delay_days == pytest.approx(0.25)
+    assert s1.late_share == pytest.approx(0.25)
+    assert s1.mean_review_score == pytest.approx(3.5)
+    assert (s2.rows, s2.orders, s2.mean_delay_days, s2.late_share) == (1, 1, -5.0, 0.0)
