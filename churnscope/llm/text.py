@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,3 +82,22 @@ class PieceCache(dict):
         get = self.__getitem__
         for parts in texts:
             yield b"".join(map(get, parts))
+
+
+def hashed_words(texts: list[bytes], in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, 64-bit hash) of every run of bytes that ``in_word`` marks, in order; runs never cross texts.
+
+    ``in_word`` has a flag for each byte value, none for the line feed.
+    """
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    marked = in_word[data]
+    edges = np.flatnonzero(np.diff(marked, prepend=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    inside = np.flatnonzero(marked)
+    powers = np.cumprod(np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64))
+    codes = data[inside].astype(np.uint64) * powers[inside - np.repeat(starts, sizes)]
+    words = np.add.reduceat(codes, np.cumsum(sizes) - sizes)
+    words = (words ^ (words >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right"), words

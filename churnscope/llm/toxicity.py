@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.text import id_remainder, load_table
+from churnscope.llm.text import hashed_words, id_remainder, load_table
 
 #: Labelled rows that the model is fitted on at most, about; more labels are thinned evenly by a hash of the id.
 MAX_TRAINING_ROWS = 16_000
@@ -28,7 +28,6 @@ CUTOFF = 0.3
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*b"0123456789abcdefghijklmnopqrstuvwxyz"]] = True
 _LETTERS[128:] = True
-_POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -40,19 +39,7 @@ def hashed_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     A word is a run of letters and digits, lower-cased; pairs never cross texts.
     """
-    encoded = [(t or "").lower().encode() for t in texts]
-    data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
-    letter = _LETTERS[data]
-    edge = np.diff(letter, prepend=False)
-    at = np.flatnonzero(edge)
-    starts, ends = at[::2], at[1::2]
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = np.flatnonzero(letter)
-    place = inside - np.repeat(starts, ends - starts)
-    codes = data[inside].astype(np.uint64) * _POWERS[place % 64]
-    words = np.add.reduceat(codes, np.concatenate([[0], np.cumsum(ends - starts)[:-1]]))
-    rows = np.searchsorted(np.cumsum([len(e) + 1 for e in encoded]), starts, side="right")
+    rows, words = hashed_words([(t or "").lower().encode() for t in texts], _LETTERS)
     out_rows, out = [rows], [_mixed(words)]
     for gap, salt in ((1, 0xD6E8FEB86659FD93), (2, 0xA0761D6478BD642F)):
         same = rows[gap:] == rows[:-gap]
