@@ -125,8 +125,9 @@ def main_text(html: str | None) -> str:
         while after < len(decided) and decided[after] < i:
             after += 1
         if label is None:
-            near = [decided[k] for k in (after, after - 1) if 0 <= k < len(decided)]
-            # Of two at the same distance the following block counts: headings belong to what they head.
+            # Of two at the same distance a heading takes the block that it heads, any other the one before.
+            order = (after, after - 1) if block[4] else (after - 1, after)
+            near = [decided[k] for k in order if 0 <= k < len(decided)]
             label = labels[min(near, key=lambda k: abs(k - i))] if near else True
         if label:
             keep.append(block[0])

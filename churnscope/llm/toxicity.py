@@ -98,7 +98,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -
         yield pd.DataFrame({"feature": at, "weight": weights[at]})
 
     rows = labelled.select(F.col(text_col), F.col(label_col).cast("int"))
-    return rows.coalesce(1).mapInPandas(train, "feature long, weight double").toPandas()
+    return rows.repartition(1).mapInPandas(train, "feature long, weight double").toPandas()
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, id_col: str = "doc_id", label_col: str = "toxic") -> DataFrame:
@@ -106,7 +106,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_label_id"), F.col(label_col).alias("label"))
     share = min(1.0, max_rows / max(1, known.count()))
     picked = known.filter(F.pmod(F.xxhash64("_label_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.join(picked, F.col(id_col) == F.col("_label_id")).select("text", "label")
+    # About max_rows ids, however many labels there are.
+    return docs.join(F.broadcast(picked), F.col(id_col) == F.col("_label_id")).select("text", "label")
 
 
 def toxicity_score(text, weights: pd.DataFrame):
