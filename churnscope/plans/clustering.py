@@ -96,8 +96,11 @@ def consensus_segments(risk: DataFrame, clusters: DataFrame, k: int = 3) -> Data
     )
     order = Window.orderBy(F.col("_mean_risk").desc(), F.col("prediction").asc())
     names = F.array(*[F.lit(n) for n in CONSENSUS_NAMES])
+    # The group of the lowest risk has the last name, also when fewer groups than k form.
+    rank = F.row_number().over(order)
+    last = F.row_number().over(Window.orderBy(F.col("_mean_risk").asc(), F.col("prediction").desc())) == 1
     codes = stats.select(
-        "prediction", (F.row_number().over(order) - 1).cast("int").alias("labels_final")
+        "prediction", F.when((rank > 1) & last, F.lit(k - 1)).otherwise(rank - 1).cast("int").alias("labels_final")
     ).withColumn("labels_decode", F.element_at(names, F.col("labels_final") + 1))
     pair_groups = grouped.join(codes, "prediction").select("churn_risk", "labels", "labels_final", "labels_decode")
     return joined.join(F.broadcast(pair_groups), ["churn_risk", "labels"]).select(

@@ -177,9 +177,10 @@ def collinear_features(profiles: DataFrame, kept=KEPT_FEATURES) -> DataFrame:
 
 def split_features(fact: DataFrame, cutoff: datetime.datetime = SPLIT_CUTOFF) -> DataFrame:
     """Raw per-(split, person) features, before scaling and encoding."""
-    split = F.when(F.col("order_delivered_customer_date") < F.lit(cutoff), F.lit("train")).when(
-        F.col("order_delivered_customer_date") >= F.lit(cutoff), F.lit("test")
-    )
+    # Zone-free like the column: a datetime literal would be read in the machine's time zone.
+    limit = F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")
+    delivered = F.col("order_delivered_customer_date")
+    split = F.when(delivered < limit, F.lit("train")).when(delivered >= limit, F.lit("test"))
     rows = fact.withColumn("split", split).where(F.col("split").isNotNull())
     return rows.groupBy("split", KEY).agg(
         F.count(F.lit(1)).cast("double").alias("order_count"),

@@ -49,21 +49,15 @@ ABC_CUTS = (80, 95)
 XYZ_EDGES = (0.01, 50)
 SINGLE = "Single Purchase"
 
-# One fixed description per segment (ABC class _ XYZ class).
-SEGMENT_DESCRIPTIONS = {
-    "A_X": "High-value customers with steady payments.",
-    "A_Y": "High-value customers with moderately varying payments.",
-    "A_Z": "High-value customers with strongly varying payments.",
-    "A_Single Purchase": "Customers with a single purchase of high value.",
-    "B_X": "Mid-value customers with steady payments.",
-    "B_Y": "Mid-value customers with some variation in payments.",
-    "B_Z": "Mid-value customers with strongly varying payments.",
-    "B_Single Purchase": "Customers with a single purchase of medium value.",
-    "C_X": "Low-value customers with steady payments.",
-    "C_Y": "Low-value customers with varying payments.",
-    "C_Z": "Low-value customers with strongly varying payments.",
-    "C_Single Purchase": "Customers with a single purchase of low value.",
+# A segment (ABC class _ XYZ class) is described by what its persons bring in and how they pay.
+VALUE_TEXT = {"A": "Top spenders", "B": "Medium spenders", "C": "Small spenders"}
+PAYMENT_TEXT = {
+    "X": "who pay the same amount each time",
+    "Y": "whose payments differ a little",
+    "Z": "whose payments differ widely",
+    SINGLE: "with one payment so far",
 }
+SEGMENT_DESCRIPTIONS = {f"{a}_{x}": f"{who} {how}" for a, who in VALUE_TEXT.items() for x, how in PAYMENT_TEXT.items()}
 
 MONEY_SUM = T.DecimalType(22, 2)
 RUNNING_SUM = T.DecimalType(38, 2)
