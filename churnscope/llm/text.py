@@ -74,7 +74,7 @@ class PieceCache(dict):
 
     def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
         found = set().union(*texts)
-        missing = list(found.difference(self))
+        missing = [piece for piece in found if piece not in self]  # set.difference would go through the whole cache
         if len(self) + len(missing) > self.limit:
             self.clear()
             missing = list(found)
@@ -84,11 +84,17 @@ class PieceCache(dict):
             yield b"".join(map(get, parts))
 
 
-def hashed_words(texts: list[bytes], in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[bytes], in_word: np.ndarray, step: int = 20) -> tuple[np.ndarray, np.ndarray]:
     """(row, 64-bit hash) of every run of bytes that ``in_word`` marks, in order; runs never cross texts.
 
-    ``in_word`` has a flag for each byte value, none for the line feed.
+    ``in_word`` has a flag for each byte value, none for the line feed. Works on
+    ``step`` texts at a time, whose arrays mostly fit the processor's cache.
     """
+    parts = [_hashed_words(texts[at : at + step], in_word) for at in range(0, max(1, len(texts)), step)]
+    return np.concatenate([rows + i * step for i, (rows, _) in enumerate(parts)]), np.concatenate([words for _, words in parts])
+
+
+def _hashed_words(texts: list[bytes], in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     marked = in_word[data]
     edges = np.flatnonzero(np.diff(marked, prepend=False))
