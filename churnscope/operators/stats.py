@@ -32,6 +32,17 @@ def with_global(df: DataFrame, one_row: DataFrame, names: Sequence[str] | None =
     return out.withColumns({n: F.col(f"_g.{n}") for n in names}).drop("_g")
 
 
+def with_aggregates(df: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Attach ``aggregates`` over all rows of ``df``, or over the rows that share ``by``.
+
+    ``by`` must have few values, such as months: its aggregates are sent to every
+    task, so a value that most rows share is never shuffled to one of them.
+    """
+    if not by:
+        return with_global(df, df.agg(*aggregates))
+    return df.join(F.broadcast(df.groupBy(*by).agg(*aggregates)), list(by))
+
+
 def percentile_edges(col: str, probs: Sequence[float]) -> Column:
     """Exact linearly interpolated quantiles as an array (``percentile``).
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.time import month_offset, month_start
+from churnscope.operators.stats import with_global
 from churnscope.plans.fact import clean_order_fact, with_fact_ctes
+from churnscope.session import materialized
 from churnscope.sources.tables import load_fact_tables
 
 KEY = "customer_unique_id"
@@ -49,6 +51,49 @@ def cohort_retention(counts: DataFrame) -> DataFrame:
     return counts.withColumn("retention", F.col("customers") / base)
 
 
+def cohort_value(fact: DataFrame) -> DataFrame:
+    """The cohort matrix, one row per cohort with a list element for each month of age.
+
+    ``customers`` and ``retention`` are null at ages without purchases.
+    ``value_per_customer`` is what the cohort had paid up to that age, each payment
+    counted once, over its customers at age 0; null after the last purchase month.
+    """
+    payment = [KEY, month_start(TS).alias("order_month"), "order_id", "payment_sequential", "payment_value"]
+    paid = materialized(
+        fact.select(*payment).distinct().groupBy(KEY, "order_month").agg(F.sum("payment_value").alias("paid")), "paid_by_month"
+    )
+    first = F.min("order_month").over(Window.partitionBy(KEY))
+    cells = (
+        paid.withColumn("cohort_month", first)
+        .groupBy("cohort_month", month_offset("cohort_month", "order_month").alias("age"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("paid").cast("decimal(38,2)").alias("paid"))
+    )
+    # From here on there is one row per cohort with at most one cell per month.
+    rows = cells.groupBy("cohort_month").agg(F.collect_list(F.struct("age", "customers", "paid")).alias("cells"))
+    oldest = cells.agg(F.max("age").alias("_oldest"))
+    last = paid.agg(F.max("order_month").alias("_last"))
+    rows = with_global(with_global(rows, oldest), last).withColumn("ages", F.sequence(F.lit(0), "_oldest"))
+
+    def at(age):
+        return F.get(F.filter("cells", lambda c: c.age == age), 0).customers
+
+    def paid_until(age):
+        until = F.filter("cells", lambda c: c.age <= age)
+        return F.aggregate(until, F.lit(0).cast("decimal(38,2)"), lambda total, c: (total + c.paid).cast("decimal(38,2)"))
+
+    return rows.select(
+        "cohort_month",
+        F.transform("ages", at).alias("customers"),
+        F.transform("ages", lambda age: at(age) / at(F.lit(0))).alias("retention"),
+        F.transform(
+            "ages",
+            lambda age: F.when(
+                age <= month_offset("cohort_month", "_last"), paid_until(age).cast("double") / at(F.lit(0))
+            ),
+        ).alias("value_per_customer"),
+    )
+
+
 def regional_cohort_counts(fact: DataFrame, region: str = "customer_state", min_ages: int = 2) -> DataFrame:
     """Cohort counts per region, for regions with at least ``min_ages`` ages."""
     cells = (
@@ -81,6 +126,10 @@ def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(cohort_counts(_clean(spark, data_dir)))
 
 
+def cohort_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_value(_clean(spark, data_dir))
+
+
 def regional_cohort_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_cohort_counts(_clean(spark, data_dir))
 
@@ -137,3 +186,22 @@ FROM rc r JOIN base USING (customer_state)
 LEFT JOIN rc b2 ON b2.customer_state = r.customer_state AND b2.cohort_month = r.cohort_month
               AND b2.cohort_index = base.bi"""
 )
+
+# Reference SQL for cohort_value.
+COHORT_VALUE_SQL = with_fact_ctes(
+    _COHORT_CTES
+    + """, pay AS (SELECT cohort_month, date_trunc('month', order_purchase_timestamp)::DATE AS m, payment_value
+         FROM (SELECT DISTINCT customer_unique_id, order_purchase_timestamp, order_id, payment_sequential, payment_value
+               FROM clean_fact) JOIN first USING (customer_unique_id)),
+grid AS (SELECT cohort_month, CAST(age AS INTEGER) AS age, cohort_month + to_months(CAST(age AS INTEGER)) AS m
+         FROM (SELECT DISTINCT cohort_month FROM counts), range((SELECT max(cohort_index) + 1 FROM counts)) r(age)),
+filled AS (
+  SELECT grid.cohort_month, age, c.customers, b.customers AS base,
+         CASE WHEN grid.m <= (SELECT max(m) FROM pm)
+              THEN (SELECT sum(payment_value) FROM pay WHERE pay.cohort_month = grid.cohort_month AND pay.m <= grid.m) END AS paid
+  FROM grid LEFT JOIN counts c ON c.cohort_month = grid.cohort_month AND c.cohort_index = age
+  JOIN counts b ON b.cohort_month = grid.cohort_month AND b.cohort_index = 0)
+SELECT cohort_month, list(customers ORDER BY age) AS customers, list(customers / base ORDER BY age) AS retention,
+       list(CAST(paid AS DOUBLE) / base ORDER BY age) AS value_per_customer
+FROM filled GROUP BY cohort_month"""
+)

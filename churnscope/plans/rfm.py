@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType, IntegerType
 
 from churnscope.functions.binning import rank_against
 from churnscope.functions.time import elapsed_days
-from churnscope.operators.stats import describe, percentile_edges, with_global
+from churnscope.operators.stats import describe, percentile_edges, with_aggregates, with_global
 from churnscope.plans.fact import clean_order_fact, fact_rows, with_clean_fact, with_fact_rows
 from churnscope.session import materialized, new_output_dir
 from churnscope.sources.files import write_csv, write_json_lines
@@ -55,15 +55,15 @@ def rfm_counts(fact: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
     )
 
 
-def rfm_ranks(rfm: DataFrame) -> DataFrame:
-    """Add ``r_rank``, ``f_rank``, ``m_rank`` (1..4) from exact quartiles."""
+def rfm_ranks(rfm: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``r_rank``, ``f_rank``, ``m_rank`` (1..4) from exact quartiles over all rows, or per ``by``."""
     quarts = [0.25, 0.5, 0.75]
-    edges = rfm.agg(
+    edges = [
         percentile_edges("recency", quarts).alias("_qr"),
         percentile_edges("frequency", quarts).alias("_qf"),
         percentile_edges("monetary", quarts).alias("_qm"),
-    )
-    out = with_global(rfm, edges)
+    ]
+    out = with_aggregates(rfm, edges, by)
 
     def rank(c, q):
         return rank_against(c, F.col(q)[0], F.col(q)[1], F.col(q)[2])
@@ -77,21 +77,21 @@ def rfm_ranks(rfm: DataFrame) -> DataFrame:
     ).drop("_qr", "_qf", "_qm")
 
 
-def churn_risk(ranks: DataFrame, weights=SCORE_WEIGHTS) -> DataFrame:
+def churn_risk(ranks: DataFrame, weights=SCORE_WEIGHTS, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``score_tenths`` and ``churn_risk`` (3 high, 2 medium, 1 low).
 
-    The cut uses ``<= p25`` and ``<= p75`` of the score over persons, so
-    repeated edges never fail.
+    The cut uses ``<= p25`` and ``<= p75`` of the score over persons (those that
+    share ``by``, if given), so repeated edges never fail.
     """
     wr, wf, wm = weights
     scored = ranks.withColumn(
         "score_tenths",
         (F.lit(wr) * F.col("r_rank") + F.lit(wf) * F.col("f_rank") + F.lit(wm) * F.col("m_rank")).cast("int"),
     )
-    cuts = scored.agg(percentile_edges("score_tenths", [0.25, 0.75]).alias("_qs"))
+    cuts = [percentile_edges("score_tenths", [0.25, 0.75]).alias("_qs")]
     s = F.col("score_tenths")
     return (
-        with_global(scored, cuts)
+        with_aggregates(scored, cuts, by)
         .withColumn(
             "churn_risk",
             F.when(s <= F.col("_qs")[0], F.lit(3))

@@ -67,7 +67,7 @@ def person_values(fact: DataFrame, key: str = KEY, ts: str = TS, grain: str = "f
     """Per person: recency, frequency, monetary and the payment deviation.
 
     ``grain="order"`` counts each order once and each distinct payment once
-    (repeated payment rows collapse); the deviation is always over fact rows.
+    (repeated payment rows collapse); the deviation follows the same grain.
     """
     if grain == "order":
         payments = fact.select(key, "order_id", "payment_sequential", "payment_value", ts).distinct()
@@ -75,6 +75,7 @@ def person_values(fact: DataFrame, key: str = KEY, ts: str = TS, grain: str = "f
             F.max(ts).alias("_last"),
             F.count_distinct("order_id").alias("frequency"),
             F.sum("payment_value").alias("monetary"),
+            F.stddev_samp("payment_value").alias("std_dev"),
         )
     else:
         per = fact.groupBy(key).agg(
@@ -90,9 +91,8 @@ def person_values(fact: DataFrame, key: str = KEY, ts: str = TS, grain: str = "f
         elapsed_days("_last", "_as_of").alias("recency"),
         F.col("frequency").cast("bigint"),
         F.col("monetary").cast(MONEY_SUM),
+        F.col("std_dev").cast("double"),
     ]
-    if grain != "order":
-        cols.append(F.col("std_dev").cast("double"))
     return with_global(per, as_of).select(*cols)
 
 
@@ -234,9 +234,13 @@ SEGMENT_COLUMNS = (
 )
 
 
-def customer_segments(fact: DataFrame) -> DataFrame:
-    """The full segment table, one row per person of the clean fact."""
-    per = person_values(fact)
+def customer_segments(fact: DataFrame, grain: str = "fact") -> DataFrame:
+    """The full segment table, one row per person of the clean fact.
+
+    ``grain="order"`` counts each order and each payment once, however many fact
+    rows repeat it.
+    """
+    per = person_values(fact, grain=grain)
     ranked = rank_by_value(per)  # materialized: reused by every pass below
     totals = ranked.agg(F.count(F.lit(1)).alias("n"), F.sum("monetary").alias("total")).first()
     n, total = totals["n"], totals["total"]
@@ -263,6 +267,13 @@ def rfm_quartiles(fact: DataFrame) -> DataFrame:
     return scored_values(fact).select(KEY, "r_quartile", "f_quartile", "m_quartile", "rfm_score", "rfm_weighted")
 
 
+def recency_reversed(scored: DataFrame) -> DataFrame:
+    """``scored`` with the recency quartiles turned round, so that recent buyers score high."""
+    top = scored.agg(F.max("r_quartile").alias("_top"))
+    turned = with_global(scored, top).withColumn("r_quartile", F.col("_top") - F.col("r_quartile"))
+    return score_columns(turned.drop("_top"))
+
+
 def value_risk(fact: DataFrame) -> DataFrame:
     """Variant-B churn risk per person, without the ABC and XYZ passes."""
     return risk_column(scored_values(fact)).select(KEY, "churn_risk")
@@ -400,6 +411,11 @@ def customer_segments_job(spark: SparkSession, data_dir: str, out_path: str | No
     return write_segments(spark, customer_segments(_clean(spark, data_dir)), out_path)
 
 
+def customer_segments_order_grain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment table with each order and payment counted once, to compare segment sizes."""
+    return customer_segments(_clean(spark, data_dir), grain="order")
+
+
 def segment_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_distribution(customer_segments(_clean(spark, data_dir)))
 
@@ -427,6 +443,15 @@ val AS (
   FROM per)
 """
 
+ORDER_GRAIN_BODY = """
+pay AS (SELECT DISTINCT customer_unique_id, order_id, payment_sequential, payment_value,
+               order_purchase_timestamp FROM clean_fact),
+per AS (SELECT customer_unique_id, max(order_purchase_timestamp) AS last_ts,
+               count(DISTINCT order_id) AS frequency, sum(payment_value) AS monetary,
+               stddev_samp(CAST(payment_value AS DOUBLE)) AS std_dev
+        FROM pay GROUP BY customer_unique_id),
+""" + PERSON_VALUES_BODY[PERSON_VALUES_BODY.index("val AS"):]
+
 QUARTILES_BODY = """
 e AS (
   SELECT quantile_cont(CAST(recency AS DOUBLE), [0, 0.25, 0.5, 0.75, 1]) AS er,
@@ -475,15 +500,7 @@ RFM_VALUE_SQL = with_clean_fact(
 
 # Reference SQL for rfm_value_order_grain.
 RFM_VALUE_ORDER_GRAIN_SQL = with_clean_fact(
-    """, pay AS (SELECT DISTINCT customer_unique_id, order_id, payment_sequential, payment_value,
-                  order_purchase_timestamp FROM clean_fact),
-per AS (SELECT customer_unique_id, max(order_purchase_timestamp) AS last_ts,
-               count(DISTINCT order_id) AS frequency, sum(payment_value) AS monetary
-        FROM pay GROUP BY customer_unique_id)
-SELECT customer_unique_id,
-  CAST(floor(date_diff('microsecond', last_ts, (SELECT max(last_ts) FROM per) + INTERVAL 1 DAY) / 86400000000.0) AS BIGINT) AS recency,
-  CAST(frequency AS BIGINT) AS frequency, CAST(monetary AS DECIMAL(22,2)) AS monetary
-FROM per"""
+    "," + ORDER_GRAIN_BODY + "SELECT customer_unique_id, recency, frequency, monetary FROM val"
 )
 
 # Reference SQL for rfm_quartiles.
@@ -520,6 +537,11 @@ CUSTOMER_SEGMENTS_SQL = with_clean_fact(
     "," + PERSON_VALUES_BODY + "," + QUARTILES_BODY + "," + SEGMENTS_BODY + SEGMENTS_SELECT
 )
 
+# Reference SQL for customer_segments_order_grain.
+CUSTOMER_SEGMENTS_ORDER_GRAIN_SQL = with_clean_fact(
+    "," + ORDER_GRAIN_BODY + "," + QUARTILES_BODY + "," + SEGMENTS_BODY + SEGMENTS_SELECT
+)
+
 
 def over_segments(sql: str) -> str:
     """A query over ``segments`` (the customer segment table) as reference SQL."""

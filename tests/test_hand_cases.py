@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.binning import equal_width_bin, quantile_bin
 from churnscope.functions.time import elapsed_days, elapsed_seconds
 from churnscope.operators.stats import percentile_edges, with_global
-from churnscope.plans import cohorts, features, geo, reports, rfm, segments, timeline
+from churnscope.plans import cohorts, features, geo, history, places, reports, rfm, segments, timeline
 from churnscope.plans.fact import clean_order_fact, order_fact
 from churnscope.sources.schemas import TABLE_SCHEMAS
 from churnscope.sources.tables import Tables
@@ -305,3 +305,37 @@ def test_seller_scorecard_by_hand(spark):
     assert s1.late_share == pytest.approx(0.25)
     assert s1.mean_review_score == pytest.approx(3.5)
     assert (s2.rows, s2.orders, s2.mean_delay_days, s2.late_share) == (1, 1, -5.0, 0.0)
+
+
+def test_cohort_value_adds_up_payments_per_acquired_customer(spark):
+    rows = [
+        ("a", ts(2018, 1, 5), "o1", 1, Decimal(100)),
+        ("a", ts(2018, 1, 5), "o1", 1, Decimal(100)),  # the same payment on a second line
+        ("b", ts(2018, 1, 9), "o2", 1, Decimal(50)),
+        ("b", ts(2018, 3, 2), "o3", 1, Decimal(30)),
+    ]
+    fact = spark.createDataFrame(
+        rows, f"{KEY} string, order_purchase_timestamp timestamp_ntz, order_id string, payment_sequential int, payment_value decimal(12,2)"
+    )
+    (row,) = cohorts.cohort_value(fact).collect()
+    assert row.cohort_month == dt.date(2018, 1, 1)
+    assert (row.customers, row.retention, row.value_per_customer) == ([2, None, 1], [1.0, None, 0.5], [75.0, 75.0, 90.0])
+
+
+def test_later_purchases_never_change_earlier_labels(spark):
+    def history_of(months):
+        rows = [(f"p{m % 3}", ts(2018, m, 28), f"o{m}", "x") for m in months]
+        fact = spark.createDataFrame(rows, f"{KEY} string, order_purchase_timestamp timestamp_ntz, order_id string, product_id string")
+        return {(r.as_of, r[KEY]): tuple(r) for r in history.churn_risk_history(fact).collect()}
+
+    short, long = history_of([1, 2, 5]), history_of([1, 2, 5, 6, 8])
+    assert {k: long[k] for k in short} == short
+    assert len([k for k in short if k[1] == "p1"]) == 5  # a row for every month end since January
+
+
+def test_spellings_of_a_city_share_its_commonest_name(spark):
+    rows = [("são revelo",)] * 3 + [(" Sao  Revelo",), ("sa\u0303o revelo / vb",), ("revelo",)]
+    df = spark.createDataFrame(rows, "city string")
+    plain = {r.city: r.plain for r in df.select("city", places.plain_city(F.col("city")).alias("plain")).collect()}
+    assert plain.pop("revelo") == "revelo"
+    assert set(plain.values()) == {"sao revelo"}
