@@ -61,10 +61,10 @@ def distinct_ignoring(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
     ).select(*df.columns)
 
 
-def null_count_expr(field: T.StructField) -> Column:
-    """Count of nulls in a column; NaN in floating columns counts as null."""
+def null_count_expr(field: T.StructField, count_nan: bool = True) -> Column:
+    """Count of nulls in a column; NaN in floating columns counts as null if ``count_nan``."""
     c = F.col(field.name)
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+    if count_nan and isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         return F.count_if(c.isNull() | F.isnan(c))
     return F.count_if(c.isNull())
 

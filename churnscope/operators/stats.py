@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from churnscope.functions.binning import equal_width_bin
 from churnscope.operators.cleaning import null_count_expr
+from churnscope.session import materialized
 
 
 def with_global(df: DataFrame, one_row: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -129,14 +130,16 @@ def histogram(df: DataFrame, col: str, bins: int = 50, count_name: str = "rows")
     """Equal-width histogram with every bin present (empty bins count 0).
 
     ``bin_low``/``bin_high`` are the bin's edges; the maximum falls in the last
-    bin. Rows with a null value are ignored.
+    bin. Rows with a null value are ignored. The input is read once and reduced
+    to distinct values with their counts, which the bounds and bins are taken from.
     """
     x = df.select(F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    x = materialized(x.groupBy("_x").agg(F.count(F.lit(1)).alias("_n")), "histogram_values")
     bounds = x.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     binned = with_global(x, bounds).select(
-        equal_width_bin("_x", F.col("_lo"), F.col("_hi"), bins).alias("bin")
+        equal_width_bin("_x", F.col("_lo"), F.col("_hi"), bins).alias("bin"), "_n"
     )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))
+    counts = binned.groupBy("bin").agg(F.sum("_n").alias(count_name))
     grid = bounds.select(
         "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     ).where(F.col("_lo").isNotNull())
@@ -199,11 +202,11 @@ def gaussian_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     )
 
 
-def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, Spark type and null count per column, from one aggregate."""
+def null_profile(df: DataFrame, table_name: str, count_nan: bool = True) -> DataFrame:
+    """Rows, Spark type and null count per column, from one aggregate; NaN counts as null if ``count_nan``."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        null_count_expr(f).alias(f"_n{i}") for i, f in enumerate(fields)
+        null_count_expr(f, count_nan).alias(f"_n{i}") for i, f in enumerate(fields)
     ]
     wide = df.agg(*aggs)
     stacked = F.explode(

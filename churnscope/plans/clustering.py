@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +74,14 @@ def cluster_labels(wide: DataFrame, k: int = 3) -> DataFrame:
     return kmeans_assign(kept, KEPT_FEATURES, k, out_col="labels").select(KEY, *KEPT_FEATURES, "labels")
 
 
+def squared_distance(centres) -> Column:
+    """Squared distance from the column ``features`` to the centre that ``prediction`` numbers."""
+    places = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in centres])
+    own = F.get(places, F.col("prediction"))
+    squares = F.zip_with(vector_to_array("features"), own, lambda a, b: (a - b) * (a - b))
+    return F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
+
+
 def cluster_count_sweep(features: DataFrame, cols=KEPT_FEATURES, ks=range(2, 8)) -> DataFrame:
     """Inertia and mean squared-distance silhouette for each k."""
     data = materialized(_vectors(features, cols).select("features"))
@@ -81,7 +90,8 @@ def cluster_count_sweep(features: DataFrame, cols=KEPT_FEATURES, ks=range(2, 8))
     for k in ks:
         model = KMeans(k=k, seed=SEED, maxIter=300, featuresCol="features").fit(data)
         predicted = model.transform(data)
-        rows.append((int(k), float(model.summary.trainingCost), float(evaluator.evaluate(predicted))))
+        inertia = predicted.agg(F.sum(squared_distance(model.clusterCenters()))).first()[0]
+        rows.append((int(k), float(inertia), float(evaluator.evaluate(predicted))))
     spark = features.sparkSession
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 

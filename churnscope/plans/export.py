@@ -16,6 +16,7 @@ Both steps are one grouping on the remaining columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators.cleaning import distinct_ignoring
 from churnscope.plans.fact import with_fact_ctes
@@ -48,10 +49,15 @@ EXPORT_COLUMNS = (
 
 
 def geography(geo: DataFrame, prefix: str) -> DataFrame:
-    """Distinct (zip, city, state) rows without coordinates, columns prefixed."""
-    places = geo.select(
-        "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state"
-    ).distinct()
+    """One row per (zip, state) with its smallest city spelling, columns prefixed.
+
+    The export keeps one spelling of a place, so choosing it here spares the joins
+    a copy of every row for each spelling of both its places.
+    """
+    places = geo.groupBy("geolocation_zip_code_prefix", "geolocation_state").agg(
+        F.min("geolocation_city").alias("geolocation_city")
+    )
+    places = places.select("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state")
     return places.toDF(*[f"{prefix}{c}" for c in places.columns])
 
 

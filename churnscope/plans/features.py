@@ -219,7 +219,7 @@ def frequency_encode(df: DataFrame, train: DataFrame, col: str, out_col: str) ->
 
 def training_sets(fact: DataFrame, labels: DataFrame, cutoff: datetime.datetime = SPLIT_CUTOFF) -> DataFrame:
     """Train and test features with label = churn_risk - 1, fitted on train only."""
-    raw = split_features(fact, cutoff).join(labels.select(KEY, "churn_risk"), KEY)
+    raw = materialized(split_features(fact, cutoff).join(labels.select(KEY, "churn_risk"), KEY), "raw_features")
     train = raw.where(F.col("split") == "train")
     scaled = standardize(raw, train, NUMERIC_FEATURES)
     encoded = frequency_encode(scaled, train, "_city", "city_frequency")

@@ -33,7 +33,7 @@ def validate_table(df: DataFrame, name: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(declared.fields):
         if f.name in spark_cols:
-            aggs.append(null_count_expr(fields[f.name]).alias(f"_n{i}"))
+            aggs.append(null_count_expr(fields[f.name], count_nan=False).alias(f"_n{i}"))
     wide = df.agg(*aggs)
     stacked = F.explode(
         F.array(
@@ -95,7 +95,7 @@ def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_column_shares(df: DataFrame, name: str, max_null: float = 0.6) -> DataFrame:
     """Null share per column and whether it exceeds ``max_null``."""
-    profile = null_profile(df, name)
+    profile = null_profile(df, name, count_nan=False)
     return profile.select(
         "table_name",
         "column_name",

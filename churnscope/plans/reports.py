@@ -28,6 +28,7 @@ from churnscope.functions.time import delivery_days, hour, month_start, weekday
 from churnscope.operators.ordering import weighted_exact_quantiles
 from churnscope.operators.stats import gaussian_density, histogram, pearson, union_all, with_global
 from churnscope.plans.fact import clean_order_fact, keyed_fact, with_fact_ctes
+from churnscope.session import materialized
 from churnscope.sources.tables import load_fact_tables
 
 KEY = "customer_unique_id"
@@ -128,9 +129,11 @@ def top_locations(fact: DataFrame, k: int = 10) -> DataFrame:
         "city": F.col("customer_city"),
         "city_state": F.concat(F.col("customer_city"), F.lit(", "), F.col("customer_state")),
     }
+    # One pass over the fact; the levels add up its counts.
+    places = materialized(fact.groupBy("customer_city", "customer_state").agg(F.count(F.lit(1)).alias("n")), "rows_by_place")
     parts = []
     for level, value in levels.items():
-        counts = fact.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        counts = places.groupBy(value.alias("value")).agg(F.sum("n").alias("rows"))
         top = top_k(counts, [F.col("rows").desc(), F.col("value").asc()], k)
         parts.append(top.select(F.lit(level).alias("level"), "rank", "value", "rows"))
     return union_all(parts)

@@ -49,16 +49,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+def check_shared(master: str, folder: str) -> None:
+    """Refuse a folder on a machine's own disk when the session runs on a cluster."""
+    if not master.startswith("local") and (folder.startswith("file:") or "://" not in folder):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share; {folder!r} is on this machine only")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and hand-over tables.
 
     Read from ``spark.checkpoint.dir``. When the session has none, fall back to
     a folder under the session's warehouse directory, the place a cluster keeps
-    managed tables, and register it as the checkpoint folder.
+    managed tables, and register it as the checkpoint folder. On a cluster that
+    fallback must not be a machine's own disk, which other machines can't read.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        check_shared(spark.sparkContext.master, warehouse)
         root = warehouse.rstrip("/") + "/_churnscope"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:

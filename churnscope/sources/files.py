@@ -54,17 +54,21 @@ def read_labels(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.json(path)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+#: Tables whose free text can hold line breaks.
+MULTI_LINE_TABLES = ("order_reviews",)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Headered CSV with declared types, timestamps parsed with a fixed format.
 
-    ``multiLine`` lets quoted free text span lines (review messages carry
-    CR/LF); it keeps one file from being split, so dumps should be written as
-    many files.
+    ``multi_line`` lets quoted free text span lines (review messages carry
+    CR/LF); it keeps one file from being split, so such dumps should be written
+    as many files. Without it, one large file is read by many tasks.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST")
@@ -95,7 +99,7 @@ def read_raw_dump(spark: SparkSession, path: str, name: str) -> DataFrame:
             seen.add(n)
         else:
             physical.add(f"_unused_{i}", "string", True)
-    df = read_typed_csv(spark, path, physical)
+    df = read_typed_csv(spark, path, physical, multi_line=name in MULTI_LINE_TABLES)
     return conform(df, name)
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from churnscope.plans import classify, clustering
@@ -97,3 +98,15 @@ def test_metrics_follow_from_rule_based_predictions(spark):
     assert report["1"].precision == pytest.approx(tp1 / predicted1)
     assert report["weighted avg"].support == 24
     assert report["macro avg"].f1 == pytest.approx(sum(report[c].f1 for c in "012") / 3)
+
+
+def test_rows_over_the_limit_are_thinned_evenly(spark):
+    people = spark.range(4000).selectExpr("cast(id as string) as customer_unique_id")
+    assert classify.thinned(people, 4000).count() == 4000
+    assert 800 < classify.thinned(people, 1000).count() < 1200
+
+
+def test_squared_distance_to_own_centre(spark):
+    df = spark.createDataFrame([(Vectors.dense([1.0, 2.0]), 0), (Vectors.dense([4.0, 4.0]), 1)], ["features", "prediction"])
+    got = df.select(clustering.squared_distance([[0.0, 0.0], [4.0, 1.0]]).alias("d")).collect()
+    assert [r.d for r in got] == [5.0, 9.0]

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.session import check_shared
 from churnscope.sources.files import read_raw_dump, read_typed_csv, write_csv, write_json_lines
 from churnscope.sources.schemas import TABLE_SCHEMAS
 from churnscope.sources.tables import MissingColumnError, conform, load_table
@@ -56,3 +57,11 @@ def test_json_lines_keep_nulls(spark, scratch_dir):
         if f.endswith(".json")
     )
     assert '"v":null' in text
+
+
+def test_a_cluster_needs_a_shared_folder():
+    check_shared("local[8]", "file:/home/me/spark-warehouse")
+    check_shared("yarn", "hdfs://names/warehouse")
+    for folder in ("file:/home/me/spark-warehouse", "/home/me/spark-warehouse"):
+        with pytest.raises(ValueError):
+            check_shared("yarn", folder)
