@@ -108,6 +108,18 @@ def test_attention_gradients_match_differences():
         assert np.isclose((up - down) / (2 * step), gradient[at], rtol=0.02, atol=1e-5), name
 
 
+def test_language_model_learns_from_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE_CHARS", 2000)
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(1000)) for _ in range(20)]
+    vocabulary = byte_bpe.vocabulary_path()
+    weights = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), vocabulary)
+    found = np.unique(np.concatenate(language_model.subwords(vocabulary).encode(texts)))
+    # Only subwords that were never learned from keep their first embedding.
+    moved = np.abs(weights["embed"] - language_model.AttentionModel().w["embed"]).max(1) > 1e-6
+    assert moved[found].all()
+
+
 def test_language_model_scores_odd_rows(odd_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     rows = {r.doc_id: r for r in language_model.scored(docs, F.col("doc_id") == 5).collect()}
