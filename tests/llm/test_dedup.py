@@ -94,3 +94,11 @@ def test_later_runs_of_lines_go(spark, odd_docs):
     # The runs at lines 1 and 2 of document 4 repeat the one at line 0 and cover lines 1 to 4.
     assert got == {1: (4, 0, 0, "a\nb\nc\nd"), 2: (5, 3, 1, "x\ny"), 3: (2, 0, 0, "b\nc"), 4: (5, 4, 1, "p"), 5: (1, 0, 0, "")}
     assert line_dedup.without_repeated_lines(odd_docs).count() >= 10
+
+
+def test_a_long_line_is_a_run_by_itself(spark):
+    long, half = "word " * 51 + "end", "x" * 60
+    docs = [(1, long), (2, f"a\n {long}\nb"), (3, long), (4, f"{half}\n{half}y\na"), (5, f"b\n{half}\n{half}y"), (6, f"{half}\nb"), (7, "a\nb")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    got = {r.doc_id: (r.n_removed, r.kept_text) for r in found.collect()}
+    assert got == {1: (0, long), 2: (1, "a\nb"), 3: (1, ""), 4: (0, docs[3][1]), 5: (2, "b"), 6: (0, docs[5][1]), 7: (0, "a\nb")}
