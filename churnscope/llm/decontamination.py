@@ -2,9 +2,9 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders. Five-word windows of the templates are hash-joined with those of
-the benchmark. Where a document covers enough of an item's windows, the values
-in its slots must map one to one to the item's, so the same question with other
-numbers or names counts, and a chance mixture of slots doesn't.
+the benchmark. Where a document covers enough of an item's windows, each value
+in the item's slots must stand for one value there, so the same question with
+other numbers or names counts, and a chance mixture of slots doesn't.
 
 Everything runs as DataFrame expressions in the JVM.
 """
@@ -25,6 +25,13 @@ UNITS = (
     "s sec seconds min minutes h hours days weeks months years kb mb gb tb hz khz mhz ghz w kw kwh v °c °f % percent $ € £ dollars euros cents"
 ).split()
 
+#: Words that often start a sentence and are no names.
+OPENERS = (
+    "what which who whom whose when where why how if is are was were do does did can could should would has have had there this these those that "
+    "wer wie wo wann warum welche welcher welches wieviel wenn quel quelle quels quelles qui quand comment combien pourquoi où "
+    "qué cuál cuáles quién quiénes cuándo dónde cómo cuánto cuánta cuántos cuántas"
+).split()
+
 #: A benchmark with more windows than this is left to Spark's own choice of join instead of being broadcast.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -34,23 +41,26 @@ def words(text: Column) -> Column:
     return F.split(F.regexp_replace(F.trim(single_spaced(text)), r"[^\p{L}\p{M}\p{N}%$€£° ]+", ""), " ")
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, at_starts: bool = True) -> Column:
     """The words of a text in lower case, with placeholders for numbers, names and units.
 
-    A name is a capitalised word inside a sentence, that is, after a letter,
-    digit, comma or semicolon. Each word keeps its place, so the array lines up
-    with ``words``.
+    A name is any capitalised word but OPENERS, so a word's template doesn't
+    depend on what stands before it. Without ``at_starts`` only words after a
+    letter, digit, comma or semicolon are names. Each word keeps its place, so
+    the array lines up with ``words``.
     """
-    out = F.regexp_replace(F.trim(single_spaced(text)), r" (?<=[\p{L}\p{N},;] )\p{Lu}[^ ]*", " {")
+    before = "" if at_starts else r"(?<=[\p{L}\p{N},;] )"
+    name = rf" {before}[^\p{{L}}\p{{M}}\p{{N}} ]*+(?=\p{{Lu}})(?!(?iu:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))[^ ]*"
+    out = F.ltrim(F.regexp_replace(F.concat(F.lit(" "), F.trim(single_spaced(text))), name, " {"))
     out = F.regexp_replace(F.lower(out), r"\p{N}+(?:[.,:/]\p{N}+)*", "#")
     units = "|".join(sorted((u.replace("$", r"\$") for u in UNITS), key=len, reverse=True))
     out = F.regexp_replace(out, rf"(?<=#)( ?)(?:{units})(?![^ .,;:!?)])", "$1}")
     return F.split(F.regexp_replace(out, r"[^\p{L}\p{M}%$€£°#{} ]+", ""), " ")
 
 
-def _windows(table: DataFrame, text_col: str, size: int) -> DataFrame:
+def _windows(table: DataFrame, text_col: str, size: int, at_starts: bool = True) -> DataFrame:
     """``table`` with arrays words and template, and a row for each window: its place and hash."""
-    parts = table.withColumns({"words": words(F.col(text_col)), "template": template_words(F.col(text_col))}).drop(text_col)
+    parts = table.withColumns({"words": words(F.col(text_col)), "template": template_words(F.col(text_col), at_starts)}).drop(text_col)
     hashes = F.expr(f"transform(sequence(1, greatest(size(template) - {size - 1}, 1)), i -> xxhash64(slice(template, i, {size})))")
     return parts.select("*", F.posexplode(hashes).alias("place", "window"))
 
@@ -74,7 +84,9 @@ def contaminated(
     """
     size = window_words
     text = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter("_id is not null")
-    items = _windows(benchmark.select("item_id", F.col("text").alias("_text")).dropDuplicates(), "_text", size)
+    bench = benchmark.select("item_id", F.col("text").alias("_text")).dropDuplicates()
+    # The second form meets documents that go on in lower case where the item starts a sentence.
+    items = _windows(bench, "_text", size).union(_windows(bench, "_text", size, at_starts=False)).distinct()
     items = items.filter(f"item_id is not null and size(template) >= {size}").select(
         "item_id",
         "window",
@@ -100,9 +112,7 @@ def contaminated(
     aligned = hits.groupBy("_id", "item_id", "item_words", "shift").agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
-    consistent = aligned.filter(
-        "size(array_distinct(slots.item)) = size(slots) and size(array_distinct(slots.doc)) = size(slots)"
-    ).withColumn("changed", F.expr("size(filter(slots, s -> s.item != s.doc))"))
+    consistent = aligned.filter("size(array_distinct(slots.item)) = size(slots)").withColumn("changed", F.expr("size(filter(slots, s -> s.item != s.doc))"))
     return (
         consistent.select("_id", "item_id", "item_words", "changed", F.explode("places").alias("place"))
         .groupBy("_id", "item_id", "item_words")

@@ -136,6 +136,14 @@ def test_decontamination_finds_new_parameters_but_not_mixed_ones(spark, odd_docs
     assert decontamination.drop_contaminated(odd_docs, bench).count() == 10
 
 
+def test_decontamination_takes_names_that_start_a_sentence(spark):
+    problem = "{0} has {1} apples. {0} gives {2} {3} apples. How many apples does {0} have now?"
+    docs = [(1, problem.format("Bob", 15, "Lisa", 7)), (2, "So: " + problem.format("Bob", 4, "Lisa", 4))]
+    bench = [(10, problem.format("Tom", 12, "Anna", 5))]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 10, 1.0, 4), (2, 10, 1.0, 4)]
+
+
 def test_pipeline_keeps_one_clean_copy(spark):
     toxic = labelled(spark)
     folder = new_output_dir(spark, "corpus")
