@@ -65,6 +65,20 @@ def _windows(table: DataFrame, text_col: str, size: int, at_starts: bool = True)
     return parts.select("*", F.posexplode(hashes).alias("place", "window"))
 
 
+def _short_items(text: DataFrame, bench: DataFrame, size: int) -> DataFrame | None:
+    """(_id, item_id) of documents with an item of fewer than ``size`` words, word for word; None if there is no such item."""
+    literal = F.transform(words(F.col("_text")), F.lower)
+    items = bench.select("item_id", literal.alias("words")).filter(f"item_id is not null and size(words) < {size} and exists(words, w -> w != '')")
+    lengths = [r[0] for r in items.select(F.size("words")).distinct().collect()]
+    if not lengths:
+        return None
+    runs = ", ".join(
+        f"transform(filter(sequence(1, size(words)), i -> i + {n - 1} <= size(words)), i -> xxhash64(slice(words, i, {n})))" for n in lengths
+    )
+    found = text.select("_id", literal.alias("words")).select("_id", F.explode(F.expr(f"array_distinct(concat({runs}))")).alias("run"))
+    return found.join(items.select("item_id", F.xxhash64("words").alias("run")), "run").select("_id", "item_id").distinct()
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -79,8 +93,9 @@ def contaminated(
     ``changed_slots`` the number of its distinct slot values that differ there:
     zero for a verbatim copy. An item that occurs several times, or with words
     inserted, is judged by each alignment whose slots are consistent. Items of
-    fewer words than a window, null and empty texts match nothing. Rows that
-    repeat an id count as one document; rows without an id are left out.
+    fewer words than a window must occur word for word; null and empty texts
+    match nothing. Rows that repeat an id count as one document; rows without an
+    id are left out.
     """
     size = window_words
     text = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter("_id is not null")
@@ -113,7 +128,7 @@ def contaminated(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
     consistent = aligned.filter("size(array_distinct(slots.item)) = size(slots)").withColumn("changed", F.expr("size(filter(slots, s -> s.item != s.doc))"))
-    return (
+    long = (
         consistent.select("_id", "item_id", "item_words", "changed", F.explode("places").alias("place"))
         .groupBy("_id", "item_id", "item_words")
         .agg(F.countDistinct("place").alias("found"), F.min("changed").alias("changed_slots"))
@@ -121,6 +136,10 @@ def contaminated(
         .filter(F.col("coverage") >= min_coverage)
         .select(F.col("_id").alias(id_col), "item_id", "coverage", "changed_slots")
     )
+    short = _short_items(text, bench, size)
+    if short is None:
+        return long
+    return long.union(short.select(F.col("_id").alias(id_col), "item_id", F.lit(1.0).alias("coverage"), F.lit(0).alias("changed_slots")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -144,6 +144,13 @@ def test_decontamination_takes_names_that_start_a_sentence(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 10, 1.0, 4), (2, 10, 1.0, 4)]
 
 
+def test_decontamination_finds_short_items(spark):
+    docs = [(1, "Question\nWhat is the capital of France?"), (2, "Question\nName the capital of France."), (3, "So who wrote\nHamlet? He did."), (4, "Who wrote it? Hamlet."), (5, "")]
+    bench = [(10, "What is the capital of France?"), (11, "Name the capital of France."), (12, "Who wrote Hamlet?"), (13, ""), (14, "?")]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 10, 1.0, 0), (2, 11, 1.0, 0), (3, 12, 1.0, 0)]
+
+
 def test_pipeline_keeps_one_clean_copy(spark):
     toxic = labelled(spark)
     folder = new_output_dir(spark, "corpus")
