@@ -2,7 +2,8 @@
 
 The first pass judges each block by its length, its share of linked characters
 and its share of stop words. Blocks that these can't decide take the label of
-the nearest decided block around them in the second pass.
+the nearest decided block around them in the second pass. Stop words count only
+on pages in a language whose stop words are known.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from churnscope.llm.text import load_table
 
 LONG_CHARS, SHORT_CHARS = 200, 70
 MAX_LINK_DENSITY, MIN_STOP_DENSITY = 0.33, 0.25
+#: A page with a smaller share of stop words is in another language.
+MIN_PAGE_STOP_DENSITY = 0.1
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -44,17 +47,24 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr ad
 _REMOVED = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW_ELEMENTS})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TOKEN = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>|([^<]+|<)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names like no-sidebar and has-comments tell how a page is laid out, not what an element holds.
+_LAYOUT = re.compile(r"(?:^|(?<=\s))(?:no|has|with|without)[-_]\S*")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _surrounds(tag: str, attributes: str, in_content: bool) -> bool:
-    """Whether an element holds menus, notices, comments and the like; an article may have a header of its own."""
+    """Whether an element holds menus, notices, comments and the like; an article may have a header of its own.
+
+    The names of a body, main or article element don't count.
+    """
     if tag in SURROUNDINGS and not (tag == "header" and in_content):
         return True
     if not attributes:
         return False
-    names = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+    if tag == "body" or tag in CONTENT_ELEMENTS:
+        return bool(_HIDDEN.search(attributes))
+    names = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", _LAYOUT.sub("", "".join(found).lower()))}
     return not names.isdisjoint(SURROUNDING_NAMES) or bool(_HIDDEN.search(attributes))
 
 
@@ -96,15 +106,24 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool, bool]]:
     return out
 
 
-def first_label(text: str, linked: int, surrounding: bool, in_content: bool, heading: bool) -> bool | None:
-    """True for main text, False for the rest, None where a block can't tell by itself."""
+def stop_density(text: str) -> float:
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def known_language(found: list[tuple[str, int, bool, bool, bool]]) -> bool:
+    """Whether the longer blocks of a page have stop words as texts in a known language do."""
+    texts = [b[0] for b in found if len(b[0]) >= SHORT_CHARS and not b[2] and b[1] <= MAX_LINK_DENSITY * len(b[0])]
+    return stop_density(" ".join(texts)) >= MIN_PAGE_STOP_DENSITY and any(stop_density(t) >= MIN_STOP_DENSITY for t in texts)
+
+
+def first_label(text: str, linked: int, surrounding: bool, in_content: bool, heading: bool, known: bool = True) -> bool | None:
+    """True for main text, False for the rest, None where a block can't tell by itself; stop words count if ``known``."""
     if surrounding or linked > MAX_LINK_DENSITY * len(text):
         return False
     if heading or len(text) < SHORT_CHARS:
         return False if text.startswith("©") else None
-    words = _WORD.findall(text.lower())
-    dense = sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * max(1, len(words))
-    if dense:
+    if not known or stop_density(text) >= MIN_STOP_DENSITY:
         return True if len(text) >= LONG_CHARS or in_content else None
     return None if in_content else False
 
@@ -118,7 +137,8 @@ def main_text(html: str | None) -> str:
     found = blocks(html or "")
     if any(b[3] and not b[2] for b in found):
         found = [b for b in found if b[3]]
-    labels = [first_label(*b) for b in found]
+    known = known_language(found)
+    labels = [first_label(*b, known) for b in found]
     decided = [i for i, label in enumerate(labels) if label is not None and not found[i][2]]
     keep, after = [], 0
     for i, (block, label) in enumerate(zip(found, labels, strict=True)):

@@ -26,6 +26,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p> </p><!-- x") == ""
 
 
+def test_main_text_of_pages_with_layout_names_and_other_languages():
+    for page in ('<body class="no-sidebar"><p>{}</p></body>', '<article class="post comments"><p>{}</p></article>', '<div class="site has-sidebar"><p>{}</p></div>'):
+        assert html_text.main_text(page.format(ARTICLE)) == ARTICLE.strip()
+    polish = "Wczoraj wieczorem dzieci poszły nad rzekę, gdzie łowiły ryby przy starym moście i słuchały ptaków. " * 3
+    page = f"<nav><a href=/>Start</a></nav><div><p>{polish}</p></div><div><a href=a>{polish}</a></div><div class=sidebar><p>{polish}</p></div>"
+    assert html_text.main_text(page) == polish.strip()
+
+
 def test_bpe_matches_the_reference_tokenizer(odd_docs):
     import tiktoken
 
