@@ -1,4 +1,4 @@
-"""Removal of repeated runs of lines, found by winnowing.
+"""Removal of repeated runs of lines, found by their hashes.
 
 A run is ``run_lines`` lines, or fewer with ``long_chars`` characters together, so
 a long line counts by itself and short common lines need neighbours. Every run
