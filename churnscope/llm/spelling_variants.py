@@ -53,7 +53,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = MIN_L
 
         def flushed() -> pd.DataFrame:
             words = [w for w in counts if len(w) >= min_length]
-            out = pd.DataFrame({"word": words, "n": [counts[w] for w in words]})
+            out = pd.DataFrame({"word": np.array(words, object), "n": np.array([counts[w] for w in words], np.int64)})
             counts.clear()
             return out
 
