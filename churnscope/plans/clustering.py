@@ -2,6 +2,7 @@
 
 * ``kmeans_segments`` - k = 3 over the eight unscaled profile features
 * ``cluster_labels`` - k = 3 over the six kept wide-profile features
+* ``scaled_customer_clusters`` - k = 3 over standardised wide features that don't repeat each other
 * ``cluster_count_sweep`` - inertia and mean silhouette for k = 2..7
 * ``cluster_sizes`` - persons per cluster of each clustering
 * ``consensus_segments`` - k = 3 over (churn risk, research cluster) pairs
@@ -25,7 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.operators.stats import union_all
-from churnscope.plans.features import KEPT_FEATURES, PROFILE_FEATURES, customer_profiles, wide_profiles
+from churnscope.plans.features import (
+    KEPT_FEATURES,
+    PROFILE_FEATURES,
+    WIDE_FEATURES,
+    customer_profiles,
+    standardize,
+    uncorrelated_features,
+    wide_profiles,
+)
 from churnscope.plans.fact import clean_order_fact
 from churnscope.plans.rfm import LABEL_SCHEMA, churn_risk_labels_job
 from churnscope.session import materialized, new_output_dir
@@ -74,6 +83,47 @@ def cluster_labels(wide: DataFrame, k: int = 3) -> DataFrame:
     return kmeans_assign(kept, KEPT_FEATURES, k, out_col="labels").select(KEY, *KEPT_FEATURES, "labels")
 
 
+#: The order in which features are considered: those that describe a customer best come first.
+SCALED_ORDER = (
+    "num_orders",
+    "payment_value_mean",
+    "payment_installments_mean",
+    "price_mean",
+    "review_score_mean",
+    "life_span",
+    "most_frequent_product_category",
+    "customer_city",
+)
+
+
+def full_kmeans(profiles: DataFrame, cols, k: int = 3, seed: int = SEED):
+    """A k-means model with ``k`` clusters in use wherever there are ``k`` different profiles.
+
+    The usual start samples a few candidates, which can be too few different ones where
+    most profiles are alike. Then the different profiles, weighted by their number, start anew.
+    """
+    data = _vectors(profiles, cols)
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-6).fit(data)
+    if len(model.clusterCenters()) == k and min(model.summary.clusterSizes) > 0:
+        return model, data
+    different = _vectors(profiles.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("_weight")), cols)
+    return KMeans(k=k, seed=seed, maxIter=300, tol=1e-6, initMode="random", weightCol="_weight").fit(different), data
+
+
+def scaled_customer_clusters(wide: DataFrame, k: int = 3, limit: float = 0.8) -> tuple[DataFrame, list[str]]:
+    """(person, the kept features scaled, cluster), and the names of the kept features.
+
+    Every kept feature has mean 0 and deviation 1, so none outweighs the others because
+    of its unit. Without a feature that varies, everyone is in cluster 0.
+    """
+    kept = uncorrelated_features(wide, [*SCALED_ORDER, *(c for c in WIDE_FEATURES if c not in SCALED_ORDER)], limit)
+    if not kept:
+        return wide.select(KEY, F.lit(0).alias("cluster")), kept
+    scaled = materialized(standardize(wide.select(KEY, *kept), wide, kept), "scaled_profiles")
+    model, data = full_kmeans(scaled, kept, k)
+    return number_by_size(model.transform(data).drop("features")).select(KEY, *kept, "cluster"), kept
+
+
 def squared_distance(centres) -> Column:
     """Squared distance from the column ``features`` to the centre that ``prediction`` numbers."""
     places = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in centres])
@@ -168,6 +218,16 @@ def cluster_labels_job(spark: SparkSession, data_dir: str, out_path: str | None
     return read_labels(spark, path, CLUSTER_LABEL_SCHEMA, fmt="csv")
 
 
+def scaled_customer_clusters_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Cluster the scaled features, write them with the labels as CSV, and return them with the features in one array."""
+    wide = materialized(wide_profiles(_clean(spark, data_dir)))
+    labels, kept = scaled_customer_clusters(wide)
+    path = out_path or new_output_dir(spark, "scaled_customer_clusters")
+    write_csv(labels, path)
+    written = read_labels(spark, path, labels.schema, fmt="csv")
+    return written.select(KEY, F.array(*kept).cast("array<double>").alias("features"), "cluster")
+
+
 def cluster_count_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = materialized(wide_profiles(_clean(spark, data_dir)))
     return cluster_count_sweep(wide.select(*KEPT_FEATURES))

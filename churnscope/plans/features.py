@@ -175,6 +175,21 @@ def collinear_features(profiles: DataFrame, kept=KEPT_FEATURES) -> DataFrame:
     )
 
 
+def uncorrelated_features(profiles: DataFrame, cols, limit: float = 0.8) -> list[str]:
+    """The columns of ``cols`` that vary and don't repeat one kept before them.
+
+    Goes through ``cols`` in order and keeps a column unless its correlation with a kept
+    one is beyond ``limit`` either way. All correlations come from one aggregate.
+    """
+    varies = profiles.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
+    r = {frozenset((p.feature_a, p.feature_b)): p.r for p in correlation_pairs(profiles, cols).collect()}
+    kept: list[str] = []
+    for c in cols:
+        if varies[c] and all(abs(r[frozenset((c, k))] or 0.0) <= limit for k in kept):
+            kept.append(c)
+    return kept
+
+
 def split_features(fact: DataFrame, cutoff: datetime.datetime = SPLIT_CUTOFF) -> DataFrame:
     """Raw per-(split, person) features, before scaling and encoding."""
     # Zone-free like the column: a datetime literal would be read in the machine's time zone.

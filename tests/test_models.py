@@ -110,3 +110,42 @@ def test_squared_distance_to_own_centre(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0, 2.0]), 0), (Vectors.dense([4.0, 4.0]), 1)], ["features", "prediction"])
     got = df.select(clustering.squared_distance([[0.0, 0.0], [4.0, 1.0]]).alias("d")).collect()
     assert [r.d for r in got] == [5.0, 9.0]
+
+
+def _wide(spark, n=150, seed=6):
+    """Made-up profiles in which two features follow others closely and one is constant."""
+    from churnscope.plans.features import WIDE_FEATURES
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        own = {c: float(rng.randint(0, 50)) for c in WIDE_FEATURES}
+        own |= {"payment_installments_mean": 2 * own["num_orders"] + rng.random(), "price_max": -own["price_mean"], "life_span": 3.0}
+        rows.append((f"p{i}", *(own[c] for c in WIDE_FEATURES)))
+    return spark.createDataFrame(rows, [KEY, *WIDE_FEATURES])
+
+
+def test_scaled_clusters_drop_repeated_features_and_ignore_units(spark):
+    wide = _wide(spark)
+    labels, kept = clustering.scaled_customer_clusters(wide)
+    assert kept[:3] == ["num_orders", "payment_value_mean", "price_mean"] and "life_span" not in kept and len(kept) == 13
+    rows = labels.collect()
+    assert {r.cluster for r in rows} == {0, 1, 2} and abs(sum(r.num_orders for r in rows)) < 1e-6
+    dearer = wide.withColumns({c: 10 * F.col(c) for c in wide.columns if c.startswith("price")})
+    again, same = clustering.scaled_customer_clusters(dearer)
+    other = {r[KEY]: r for r in again.collect()}
+    assert same == kept and all(abs(r[c] - other[r[KEY]][c]) < 1e-9 for r in rows for c in kept)
+
+
+def test_every_cluster_is_used_where_most_profiles_are_alike(spark):
+    rows = [(f"p{i}", 1.0 if i > 1 else 5.0 + 4 * i, 0.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "customer_unique_id string, x double, y double")
+    for seed in range(3):
+        model, _ = clustering.full_kmeans(df, ["x", "y"], seed=seed)
+        assert sorted(round(c[0]) for c in model.clusterCenters()) == [1, 5, 9]
+
+
+def test_alike_customers_are_one_cluster(spark):
+    wide = _wide(spark, 1)
+    labels, kept = clustering.scaled_customer_clusters(wide)
+    assert kept == [] and [r.cluster for r in labels.collect()] == [0]
