@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.functions.time import elapsed_days
+from churnscope.functions.time import MICROS_PER_DAY, elapsed_days
 from churnscope.operators.stats import union_all, with_global
 from churnscope.plans.fact import clean_order_fact, with_fact_ctes
 from churnscope.session import materialized
@@ -38,10 +38,12 @@ def purchase_episodes(fact: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> Data
     """
     payments = fact.select("order_id", "payment_sequential", "payment_value").dropDuplicates(["order_id", "payment_sequential"])
     paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    # A session window also takes in an event exactly at its end.
+    gap = f"{gap_days * MICROS_PER_DAY - 1} microseconds"
     episodes = (
         customer_orders(fact)
         .join(paid, "order_id")
-        .groupBy(KEY, F.session_window(TS, f"{gap_days} days"))
+        .groupBy(KEY, F.session_window(TS, gap))
         .agg(F.min(TS).alias("started"), F.max(TS).alias("ended"), F.count(F.lit(1)).alias("orders"), F.sum("paid").cast(T.DecimalType(22, 2)).alias("paid"))
     )
     person = Window.partitionBy(KEY).orderBy("started")
