@@ -9,6 +9,8 @@ on pages in a language whose stop words are known.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -40,15 +42,24 @@ SURROUNDING_NAMES = frozenset(
     promo promotion related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
+#: Words that go with these in a name without changing what it says, as in site-footer and comment-list.
+NEUTRAL_NAMES = frozenset(
+    """area article articles bar block body bottom box button buttons column container content desktop fixed form global group header heading icons
+    inner item items layout left link links list main mobile module outer page panel post posts primary region right row secondary section site
+    slot small sticky text title top unit user users wrap wrapper""".split()
+)
 CONTENT_ELEMENTS = frozenset("article main".split())
 CONTAINERS = SURROUNDINGS | CONTENT_ELEMENTS | frozenset("div section ul ol dl table figure blockquote body fieldset details".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr address figcaption caption summary html head option legend".split())
 
-_REMOVED = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW_ELEMENTS})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: In SVG and MathML, ``/>`` closes an element; HTML elements stay open.
+_CLOSED = r"<(?:svg|math)\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+_REMOVED = re.compile(rf"<!--.*?(?:-->|\Z)|{_CLOSED}|<({RAW_ELEMENTS})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TOKEN = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>|([^<]+|<)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Names like no-sidebar and has-comments tell how a page is laid out, not what an element holds.
 _LAYOUT = re.compile(r"(?:^|(?<=\s))(?:no|has|with|without)[-_]\S*")
+_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -64,24 +75,33 @@ def _surrounds(tag: str, attributes: str, in_content: bool) -> bool:
         return False
     if tag == "body" or tag in CONTENT_ELEMENTS:
         return bool(_HIDDEN.search(attributes))
-    names = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", _LAYOUT.sub("", "".join(found).lower()))}
-    return not names.isdisjoint(SURROUNDING_NAMES) or bool(_HIDDEN.search(attributes))
+    names = (name for found in _NAMES.findall(attributes) for name in _LAYOUT.sub("", _CAPITAL.sub("-", "".join(found)).lower()).split())
+    return any(map(_surrounding_name, names)) or bool(_HIDDEN.search(attributes))
+
+
+@lru_cache(10_000)
+def _surrounding_name(name: str) -> bool:
+    """Whether a whole name says so: related-posts does, related-work doesn't."""
+    words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+    return not words.isdisjoint(SURROUNDING_NAMES) and words <= SURROUNDING_NAMES | NEUTRAL_NAMES
 
 
 def blocks(html: str) -> list[tuple[str, int, bool, bool, bool]]:
     """(text, linked characters, surrounding, in content, heading) of each block of a page, in order."""
     out: list[tuple[str, int, bool, bool, bool]] = []
-    open_: list[tuple[str, bool, bool]] = []
+    # Open containers, each with whether it or one around it surrounds an article, or holds one.
+    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    depth: Counter[str] = Counter()
     parts: list[str] = []
-    linked, in_link, heading = 0, False, False
+    linked, in_link, heading, aside = 0, False, False, False
 
     def close() -> None:
-        nonlocal linked, heading
+        nonlocal linked, heading, aside
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append((text, linked, any(o[1] for o in open_), any(o[2] for o in open_), heading))
+            out.append((text, linked, open_[-1][1] or aside, open_[-1][2], heading))
         parts.clear()
-        linked, heading = 0, False
+        linked, heading, aside = 0, False, False
 
     for end, name, attributes, text in _TOKEN.findall(_REMOVED.sub("", html)):
         if text:
@@ -97,11 +117,16 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool, bool]]:
             close()
             heading = not end and tag in ("h1", "h2", "h3", "h4", "h5", "h6")
             if tag in CONTAINERS and not end:
-                content = any(o[2] for o in open_)
-                open_.append((tag, _surrounds(tag, attributes, content), tag in CONTENT_ELEMENTS))
-            elif tag in CONTAINERS and any(o[0] == tag for o in open_):
-                while open_.pop()[0] != tag:
-                    pass
+                _, around, content = open_[-1]
+                open_.append((tag, around or _surrounds(tag, attributes, content), content or tag in CONTENT_ELEMENTS))
+                depth[tag] += 1
+            elif tag in CONTAINERS and depth[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = open_.pop()[0]
+                    depth[closed] -= 1
+            elif not end:
+                aside = _surrounds(tag, attributes, open_[-1][2])
     close()
     return out
 
@@ -122,7 +147,7 @@ def first_label(text: str, linked: int, surrounding: bool, in_content: bool, hea
     if surrounding or linked > MAX_LINK_DENSITY * len(text):
         return False
     if heading or len(text) < SHORT_CHARS:
-        return False if text.startswith("©") else None
+        return False if text.startswith("©") and not in_content else None
     if not known or stop_density(text) >= MIN_STOP_DENSITY:
         return True if len(text) >= LONG_CHARS or in_content else None
     return None if in_content else False

@@ -1,10 +1,11 @@
 """Removal of repeated runs of lines, found by their hashes.
 
 A run is ``run_lines`` lines, or fewer with ``long_chars`` characters together, so
-a long line counts by itself and short common lines need neighbours. Every run
-has a fingerprint: the smallest line hash in it. Equal runs share their fingerprint, so only runs whose fingerprint occurs
-more than once in the corpus are compared by all their lines. Runs that overlap
-extend a match in both directions, and of a repeated run the first occurrence,
+a long line counts by itself and short common lines need neighbours. Lines that many
+texts share by nature, such as closing brackets and blank lines, have too few characters
+to make a run even together. Every run has a fingerprint: the smallest line hash in it.
+Equal runs share their fingerprint, so only runs whose fingerprint occurs more than once
+in the corpus are compared by all their lines. Runs that overlap extend a match in both directions, and of a repeated run the first occurrence,
 by document id and line, stays.
 """
 
@@ -18,27 +19,38 @@ from churnscope.llm.text import load_table
 RUN_LINES = 3
 #: Lines of more than fifty words are never shorter.
 LONG_CHARS = 100
+#: Characters that every run has at least. Blank lines are never part of one.
+MIN_CHARS = 40
 
 
-def line_runs(docs: DataFrame, id_col: str, text_col: str, run_lines: int, long_chars: int) -> DataFrame:
+def line_runs(docs: DataFrame, id_col: str, text_col: str, run_lines: int, long_chars: int, min_chars: int) -> DataFrame:
     """(id, start, length, fingerprint, run) of every run, its length in lines; blanks around and inside lines don't count."""
     spaced = F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda x: F.trim(F.regexp_replace(x, r"\s+", " ")))
     lines = F.transform(spaced, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars")))
     hashed = docs.select(F.col(id_col).alias("id"), lines.alias("lines")).select("id", F.col("lines.hash").alias("lines"), F.col("lines.chars").alias("chars"))
     places = []
     for length in range(1, run_lines + 1):
-        starts = f"filter(sequence(0, size(lines) - 1), i -> i + {length} <= size(lines)"
-        if length < run_lines:
-            starts += f" and {' + '.join(f'get(chars, i + {k})' for k in range(length))} >= {long_chars}"
+        sizes = [f"get(chars, i + {k})" for k in range(length)]
+        needed = min_chars if length == run_lines else long_chars
+        starts = f"filter(sequence(0, size(lines) - 1), i -> i + {length} <= size(lines) and {' + '.join(sizes)} >= {needed}"
+        if length > 1:
+            starts += f" and least({', '.join(sizes)}) > 0"
         places.append(f"transform({starts}), i -> struct(i as start, {length} as length))")
     runs = hashed.select("id", "lines", F.explode(F.expr(f"concat({', '.join(places)})")).alias("place"))
     window = F.expr("slice(lines, place.start + 1, place.length)")
     return runs.select("id", "place.start", "place.length", F.array_min(window).alias("fingerprint"), F.xxhash64(window).alias("run"))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_lines: int = RUN_LINES, long_chars: int = LONG_CHARS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    run_lines: int = RUN_LINES,
+    long_chars: int = LONG_CHARS,
+    min_chars: int = MIN_CHARS,
+) -> DataFrame:
     """(id, removed) for documents with later repeats; ``removed`` lists the line numbers, from 0, in order."""
-    runs = line_runs(docs, id_col, text_col, run_lines, long_chars)
+    runs = line_runs(docs, id_col, text_col, run_lines, long_chars, min_chars)
     shared = runs.groupBy("fingerprint").count().filter("count > 1").select("fingerprint")
     matched = runs.join(shared, "fingerprint").select("id", "start", "length", "run")
     first = matched.groupBy("run").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1")
@@ -48,7 +60,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_lines: int = RUN_LINES, long_chars: int = LONG_CHARS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    run_lines: int = RUN_LINES,
+    long_chars: int = LONG_CHARS,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """(``id_col``, n_lines, n_removed, n_runs, kept_text) of every row of ``docs``.
 
@@ -56,7 +73,7 @@ def without_repeated_lines(
     one empty line and lose nothing; texts without a run neither. Ids are
     expected to be unique: rows that share one lose the lines found in any of them.
     """
-    removed = repeated_lines(docs, id_col, text_col, run_lines, long_chars)
+    removed = repeated_lines(docs, id_col, text_col, run_lines, long_chars, min_chars)
     joined = docs.select(id_col, F.split(F.coalesce(text_col, F.lit("")), "\n").alias("_lines")).join(removed, F.col(id_col) == F.col("id"), "left")
     gone = F.coalesce("removed", F.array().cast("array<int>"))
     return joined.withColumn("_gone", gone).select(

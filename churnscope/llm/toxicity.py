@@ -73,7 +73,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -
     """The non-zero weights (feature, weight) learned from the labelled texts; the last feature is the intercept.
 
     One task fits the model, on the bounded number of rows that it is given.
-    Without rows there are no weights, and every score is one half.
+    Without rows there are no weights, and no text scores above 0.
     """
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,11 +107,13 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     share = min(1.0, max_rows / max(1, known.count()))
     picked = known.filter(F.pmod(F.xxhash64("_label_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # About max_rows ids, however many labels there are.
-    return docs.join(F.broadcast(picked), F.col(id_col) == F.col("_label_id")).select("text", "label")
+    return docs.select(id_col, "text").join(F.broadcast(picked), F.col(id_col) == F.col("_label_id")).select("text", "label")
 
 
 def toxicity_score(text, weights: pd.DataFrame):
-    """A column with the probability, 0 to 1, that ``text`` is toxic; null counts as empty."""
+    """A column with the probability, 0 to 1, that ``text`` is toxic; null counts as empty. It is 0 where nothing was learned."""
+    if weights.empty:
+        return F.lit(0.0)
     table = np.zeros(2**FEATURE_BITS + 1)
     intercept = float(weights.loc[weights["feature"] == 2**FEATURE_BITS, "weight"].sum())
     at, values = weights["feature"].to_numpy(np.int64), weights["weight"].to_numpy(float)
@@ -144,5 +146,5 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, weights: pd.DataFrame, cutoff: float = CUTOFF, text_col: str = "text") -> DataFrame:
-    """``docs`` whose score is below ``cutoff``; empty texts stay unless the labels make them toxic."""
+    """``docs`` whose score is below ``cutoff``; null and empty texts stay unless the labels make them toxic, and without labels all do."""
     return docs.filter(toxicity_score(F.col(text_col), weights) < cutoff)

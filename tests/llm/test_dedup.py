@@ -89,7 +89,7 @@ def test_repeated_strings_match_brute_force(spark, odd_docs):
 
 def test_later_runs_of_lines_go(spark, odd_docs):
     docs = [(1, "a\nb\nc\nd"), (2, "x\nb\n c \nd\ny"), (3, "b\nc"), (4, "p\np\np\np\np"), (5, None)]
-    found = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), min_chars=1)
     got = {r.doc_id: (r.n_lines, r.n_removed, r.n_runs, r.kept_text) for r in found.collect()}
     # The runs at lines 1 and 2 of document 4 repeat the one at line 0 and cover lines 1 to 4.
     assert got == {1: (4, 0, 0, "a\nb\nc\nd"), 2: (5, 3, 1, "x\ny"), 3: (2, 0, 0, "b\nc"), 4: (5, 4, 1, "p"), 5: (1, 0, 0, "")}
@@ -102,3 +102,11 @@ def test_a_long_line_is_a_run_by_itself(spark):
     found = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
     got = {r.doc_id: (r.n_removed, r.kept_text) for r in found.collect()}
     assert got == {1: (0, long), 2: (1, "a\nb"), 3: (1, ""), 4: (0, docs[3][1]), 5: (2, "b"), 6: (0, docs[5][1]), 7: (0, "a\nb")}
+
+
+def test_brackets_and_blank_lines_stay(spark):
+    # Made-up code and prose that share only lines which many texts have.
+    passage = "first line of a passage\nsecond line of it\nthird line of it"
+    docs = [(1, f"f(\n  )\n}}\n}}\n\n\n\n{passage}"), (2, "g(\n  )\n}\n}\n\n\n\nSecond paragraph."), (3, f"One.\n\n\n\nTwo.\n{passage}")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.kept_text for r in found.collect()} == {1: docs[0][1], 2: docs[1][1], 3: "One.\n\n\n\nTwo."}

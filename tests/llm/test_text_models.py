@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -34,6 +35,24 @@ def test_main_text_of_pages_with_layout_names_and_other_languages():
     assert html_text.main_text(page) == polish.strip()
 
 
+def test_main_text_keeps_what_only_looks_like_surroundings():
+    for page in ('<section id="related-work"><p>{}</p></section>', '<div class="social-history"><p>{}</p></div>', "<svg/><p>{}</p>", '<math alttext="a>b"/><p>{}</p><svg></svg>'):
+        assert html_text.main_text(page.format(ARTICLE)) == ARTICLE.strip()
+    assert html_text.main_text(f"<article><p>{ARTICLE}</p><p>© marks a copyright.</p></article><p>© x</p>").endswith("\n\n© marks a copyright.")
+    for gone in ('<p class="advert">{}</p>', "<p hidden>{}</p>", '<div class="site-footer"><p>{}</p></div>', '<ul id="commentList"><li>{}</ul>', "<svg><text>{}</text></svg>"):
+        assert html_text.main_text(f"<p>{ARTICLE}</p>{gone.format(ARTICLE)}<p>{ARTICLE}</p>") == f"{ARTICLE.strip()}\n\n{ARTICLE.strip()}"
+
+
+def test_unclosed_containers_take_time_in_proportion():
+    def seconds(depth):
+        start = time.process_time()
+        assert html_text.main_text("<div>a" * depth + f"<p>{ARTICLE}</p>").endswith(ARTICLE.strip())
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(0.01, seconds(4000))
+
+
 def test_bpe_matches_the_reference_tokenizer(odd_docs):
     import tiktoken
 
@@ -95,6 +114,14 @@ def test_toxicity_separates_held_out_texts(spark, odd_docs):
     assert len(odd) == 10 and all(0 <= r.s <= 1 for r in odd)
 
 
+def test_without_labels_nothing_is_toxic(odd_docs):
+    clashing = odd_docs.withColumn("label", F.lit("x")).withColumn("toxic", F.lit(1))
+    none = odd_docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
+    weights = toxicity.fit(toxicity.training_rows(clashing, none))
+    assert toxicity.drop_toxic(clashing, weights).count() == 10
+    assert toxicity.training_rows(clashing, odd_docs.select("doc_id", F.lit(1).alias("toxic")).distinct()).count() == 10
+
+
 def test_attention_gradients_match_differences():
     model = language_model.AttentionModel()
     model.w = {k: v.astype(np.float64) for k, v in model.w.items()}
@@ -152,6 +179,15 @@ def test_decontamination_takes_names_that_start_a_sentence(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 10, 1.0, 4), (2, 10, 1.0, 4)]
 
 
+def test_items_with_few_words_besides_placeholders_match_word_for_word(spark):
+    numbers, german = "31 41 59 26 53 58", "Der Vater gibt dem Sohn das Buch."
+    docs = [(1, "Scores: 1 2 3 4 5 6 7 8 9 10"), (2, f"Pi has {numbers} in it."), (3, "Die Mutter gibt dem Kind das Brot."), (4, f"Er sagt: {german}")]
+    found = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(10, numbers), (11, german)], "item_id long, text string")
+    )
+    assert sorted(map(tuple, found.collect())) == [(2, 10, 1.0, 0), (4, 11, 1.0, 0)]
+
+
 def test_decontamination_finds_short_items(spark):
     docs = [(1, "Question\nWhat is the capital of France?"), (2, "Question\nName the capital of France."), (3, "So who wrote\nHamlet? He did."), (4, "Who wrote it? Hamlet."), (5, "")]
     bench = [(10, "What is the capital of France?"), (11, "Name the capital of France."), (12, "Who wrote Hamlet?"), (13, ""), (14, "?")]
