@@ -15,9 +15,7 @@ seller. The plan here computes the same multiset of rows differently:
   lines and order-level attributes (buyer) to the headers *before* the single
   join on ``order_id``, so the fan-out rows are never shuffled again;
 * full outer joins on one key are associative, so payments and reviews are
-  combined first and then joined to the headers-with-lines; each full join
-  runs as a left join plus an anti-join against the left's keys, which
-  adaptive execution can split when one order is hot;
+  combined first and then joined to the headers-with-lines;
 * the outer-only rows of the dimension full joins (products, buyers and
   sellers that match no fact row) are added back with anti-joins.
 
@@ -25,6 +23,9 @@ The clean fact keeps complete rows only. It is written as null-rejecting
 filters over this plan; Catalyst then turns every outer join into an inner
 join, pushes ``IS NOT NULL`` into the Parquet scans and prunes the added
 outer-only branches.
+
+Nearly every job starts from the fact. ``share_fact`` writes it once, and all later
+jobs of the session over the same tables read what was written.
 """
 
 from __future__ import annotations
@@ -33,9 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.cleaning import complete_cases, require_key
-from churnscope.operators.joins import full_join_by_parts
 from churnscope.session import new_output_dir
-from churnscope.sources.tables import Tables, load_fact_tables
+from churnscope.sources.tables import Tables, load_fact_tables, written_fact_setting
 
 # Output columns of the order fact, in order.
 FACT_COLUMNS = (
@@ -82,7 +82,9 @@ REVIEW_COLUMNS = ("order_id", "review_score", "review_creation_date", "review_an
 
 
 def order_fact(t: Tables) -> DataFrame:
-    """The full order fact (outer rows included), as a lazy DataFrame."""
+    """The full order fact (outer rows included), as a lazy DataFrame; read instead of joined where it was written before."""
+    if t.order_fact is not None:
+        return t.order_fact.select(*FACT_COLUMNS)
     headers = t.get("order_headers")
     lines = t.get("order_lines")
     payments = t.get("order_payments")
@@ -96,10 +98,9 @@ def order_fact(t: Tables) -> DataFrame:
     lines_wide = lines.join(products, "product_id", "left").join(sellers, "seller_id", "left")
     headers_wide = headers.join(buyers, "customer_id", "left")
     order_side = headers_wide.join(lines_wide, "order_id", "left")
-    money_side = full_join_by_parts(payments, reviews, "order_id")
-    # headers LEFT JOIN lines keeps every header, so the headers hold the keys
-    # of the order side.
-    matched = full_join_by_parts(order_side, money_side, "order_id", left_keys=headers)
+    money_side = payments.join(reviews, "order_id", "full")
+    # An order has at most a few dozen rows, so no order id is hot.
+    matched = order_side.join(money_side, "order_id", "full")
 
     # Dimension rows that no fact row matched appear once, padded with nulls.
     kept_lines = lines.join(headers.select("order_id"), "order_id", "left_semi")
@@ -142,6 +143,25 @@ def order_fact_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def share_fact(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the order fact of ``data_dir`` and let later jobs of this session read it.
+
+    With ``path``, use the fact written there instead of joining the tables again. Call
+    this anew when the tables have changed: jobs don't compare the fact with them.
+    """
+    stop_sharing(spark, data_dir)
+    if path is None:
+        path = new_output_dir(spark, "order_fact")
+        write_fact(order_fact(load_fact_tables(spark, data_dir)), path)
+    spark.conf.set(written_fact_setting(data_dir), path)
+    return spark.read.parquet(path)
+
+
+def stop_sharing(spark: SparkSession, data_dir: str) -> None:
+    """Let jobs over ``data_dir`` join its tables themselves again."""
+    spark.conf.unset(written_fact_setting(data_dir))
+
+
 def clean_order_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order fact over the tables in ``data_dir``."""
     return clean_order_fact(load_fact_tables(spark, data_dir))

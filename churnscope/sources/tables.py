@@ -8,7 +8,7 @@ is a lazy scan: Catalyst prunes columns and pushes filters into the reader.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,8 @@ class Tables:
     sellers: DataFrame | None = None
     geolocation: DataFrame | None = None
     category_translation: DataFrame | None = None
+    #: The fact joined from these tables, where it was written before.
+    order_fact: DataFrame | None = None
 
     def get(self, name: str) -> DataFrame:
         df = getattr(self, name)
@@ -83,6 +85,12 @@ def load_tables(spark: SparkSession, data_dir: str, names=None) -> Tables:
     return Tables(**{name: load_table(spark, data_dir, name) for name in names})
 
 
+def written_fact_setting(data_dir: str) -> str:
+    """The session setting that holds the path of the order fact written from ``data_dir``."""
+    return f"churnscope.orderFact.{data_dir.rstrip('/')}"
+
+
 def load_fact_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Load the eight tables the order fact is built from."""
-    return load_tables(spark, data_dir, FACT_TABLES)
+    """Load the eight tables the order fact is built from, and the fact itself if this session shares a written one."""
+    written = spark.conf.get(written_fact_setting(data_dir), None)
+    return replace(load_tables(spark, data_dir, FACT_TABLES), order_fact=spark.read.parquet(written) if written else None)

@@ -10,9 +10,9 @@ from churnscope.functions.binning import equal_width_bin, quantile_bin
 from churnscope.functions.time import elapsed_days, elapsed_seconds
 from churnscope.operators.stats import percentile_edges, with_global
 from churnscope.plans import cohorts, features, geo, history, places, reports, rfm, segments, timeline
-from churnscope.plans.fact import clean_order_fact, order_fact
+from churnscope.plans.fact import clean_order_fact, order_fact, share_fact, stop_sharing
 from churnscope.sources.schemas import TABLE_SCHEMAS
-from churnscope.sources.tables import Tables
+from churnscope.sources.tables import Tables, load_fact_tables
 
 KEY = "customer_unique_id"
 
@@ -339,3 +339,19 @@ def test_spellings_of_a_city_share_its_commonest_name(spark):
     plain = {r.city: r.plain for r in df.select("city", places.plain_city(F.col("city")).alias("plain")).collect()}
     assert plain.pop("revelo") == "revelo"
     assert set(plain.values()) == {"sao revelo"}
+
+
+def test_jobs_read_a_shared_fact_with_the_same_results(spark, odd_dir):
+    jobs = (rfm.rfm_counts_job, cohorts.cohort_counts_job, geo.customer_locations_job, timeline.segment_timeline_job, reports.top_locations_job)
+    joined = [sorted(map(str, job(spark, odd_dir).collect())) for job in jobs]
+
+    def joins():
+        return clean_order_fact(load_fact_tables(spark, odd_dir))._jdf.queryExecution().executedPlan().toString().count("Join")
+
+    written = share_fact(spark, odd_dir)
+    try:
+        assert joins() == 0
+        assert [sorted(map(str, job(spark, odd_dir).collect())) for job in jobs] == joined
+    finally:
+        stop_sharing(spark, odd_dir)
+    assert joins() > 0 and written.count() == order_fact(load_fact_tables(spark, odd_dir)).count()
