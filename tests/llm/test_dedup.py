@@ -110,3 +110,22 @@ def test_brackets_and_blank_lines_stay(spark):
     docs = [(1, f"f(\n  )\n}}\n}}\n\n\n\n{passage}"), (2, "g(\n  )\n}\n}\n\n\n\nSecond paragraph."), (3, f"One.\n\n\n\nTwo.\n{passage}")]
     found = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {r.doc_id: r.kept_text for r in found.collect()} == {1: docs[0][1], 2: docs[1][1], 3: "One.\n\n\n\nTwo."}
+
+
+def test_winnowed_lines_equal_a_comparison_of_all_runs(spark):
+    # Made-up texts of few different lines, so that runs repeat, overlap and tie.
+    rng = random.Random(3)
+    words = ["", "}", "x = 1", "a line of thirty characters ok", "another line of forty characters or more", "long " * 21]
+    docs = {i: "\n".join(rng.choices(words, k=rng.randint(1, 9))) for i in range(120)}
+    first, gone = {}, {i: set() for i in docs}
+    for i, text in docs.items():
+        lines = [line.strip() for line in text.split("\n")]
+        for start in range(len(lines)):
+            for length in (1, 2, 3):
+                run = tuple(lines[start : start + length])
+                enough = 40 if length == 3 else 100
+                if len(run) == length and all(run) and sum(map(len, run)) >= enough and first.setdefault(run, (i, start)) != (i, start):
+                    gone[i].update(range(start, start + length))
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(5)
+    got = {r.id: r.removed for r in line_dedup.repeated_lines(table).collect()}
+    assert got == {i: sorted(lines) for i, lines in gone.items() if lines}
