@@ -54,7 +54,7 @@ def pieces(text: str) -> list[str]:
 
 
 class PieceCache(dict):
-    """What an encoder returned per piece, as bytes; starts anew when it is full, so that memory stays bounded."""
+    """What an encoder returned per piece, as bytes; a full cache keeps only the pieces in use, so that memory stays bounded."""
 
     def __init__(self, encode, limit: int = 600_000):
         super().__init__()
@@ -76,8 +76,9 @@ class PieceCache(dict):
         found = set().union(*texts)
         missing = [piece for piece in found if piece not in self]  # set.difference would go through the whole cache
         if len(self) + len(missing) > self.limit:
+            used = {piece: self[piece] for piece in found if piece in self}
             self.clear()
-            missing = list(found)
+            self.update(used)
         self.update(zip(missing, self.encode(missing), strict=True))
         get = self.__getitem__
         for parts in texts:
