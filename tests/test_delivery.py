@@ -8,6 +8,7 @@ import random
 import pytest
 
 from churnscope.plans import places, reach, shifts
+from churnscope.session import materialized
 from churnscope.sources.schemas import TABLE_SCHEMAS
 from churnscope.sources.tables import Tables
 from churnscope.streaming import overdue
@@ -114,6 +115,26 @@ def test_nearest_sellers_look_past_empty_cells(spark):
     assert {k: v for k, v in got.items() if k[1] == "rare"} == {(z, "rare"): ["s3"] for z in (1, 2, 3)} and len(got) == 6
 
 
+def test_nearest_sellers_broadcast_no_rows_per_zip_prefix_and_category(spark, monkeypatch):
+    t = Tables(
+        geolocation=spark.range(6).selectExpr("int(id) geolocation_zip_code_prefix", "-10D * id geolocation_lat", "-50D geolocation_lng"),
+        sellers=spark.createDataFrame([("s1", 0), ("s2", 5)], "seller_id string, seller_zip_code_prefix int"),
+        buyers=spark.range(6).selectExpr("int(id) customer_zip_code_prefix"),
+        products=spark.createDataFrame([("p1", "toys")], "product_id string, product_category_name string"),
+        order_lines=spark.createDataFrame([("s1", "p1"), ("s2", "p1")], "seller_id string, product_id string"),
+    )
+    plans = []
+
+    def written(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialized(df, name)
+
+    monkeypatch.setattr(places, "materialized", written)
+    assert places.nearest_sellers(t, top=1, grid=(360 / 2**10, None)).count() == 6
+    joins = [plan for name, plan in plans if name == "nearest_sellers"] + [plan for name, plan in plans if name == "open_zips"][1:]
+    assert len(joins) == 3 and all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in joins)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_reach_is_close_to_exact_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
