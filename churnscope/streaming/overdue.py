@@ -1,8 +1,8 @@
 """Orders whose estimated delivery date passes without a delivery, found while both arrive as streams.
 
 Two streams of messages are read together: ``placed`` orders with the time they are
-due, and ``delivered`` ones. Each order keeps a small state until it is delivered in
-time or reported. A report waits for the watermark, which follows the slower of the
+due, and ``delivered`` ones. Each order is remembered until it is delivered in time or
+reported. A report waits for the watermark, which follows the slower of the
 two streams: only when both have passed an order's due time can no earlier delivery
 be on its way. Progress and state live in the query's checkpoint and reports in a
 table that ignores repeated attempts, so a stopped query goes on where it was.
@@ -28,6 +28,11 @@ REPORT_SCHEMA = "order_id string, customer_id string, due timestamp_ntz"
 #: Messages of one instant may come in two portions; the watermark stays this far behind them.
 DELAY = "1 second"
 
+#: Orders are followed in groups by a hash of their id, since a call for each order takes far longer than its work.
+#: A checkpoint goes on only with the number of groups it was started with.
+GROUPS = 1024
+STATE_FIELDS = ("order_id", "customer_id", "due", "delivered")
+
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -42,33 +47,26 @@ def _watched(messages: DataFrame) -> DataFrame:
 
 
 def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one order's due time and first delivery until it is settled."""
-    order_id = key[0]
-    if order_id is None:
-        return
-    customer, due, delivered = state.get if state.exists else (None, None, None)
+    """Keep the due times and first deliveries of one group's orders until they are settled."""
+    orders = pd.DataFrame(dict(zip(STATE_FIELDS, state.get if state.exists else ([], [], [], []), strict=True)))
     if not state.hasTimedOut:
-        for batch in batches:
-            placed = batch["due"].notna()
-            if placed.any():
-                customer, due = batch.loc[placed, "customer_id"].iloc[0], int(batch.loc[placed, "due"].iloc[0])
-            if not placed.all():
-                first = int(batch.loc[~placed, "at"].min())
-                delivered = first if delivered is None else min(first, delivered)
-        if due is None:  # the other stream is behind
-            state.update((customer, due, delivered))
-            return
-        if delivered is not None and delivered < due:
-            if state.exists:
-                state.remove()
-            return
-        if due - 1 > state.getCurrentWatermarkMs():
-            state.update((customer, due, delivered))
-            state.setTimeoutTimestamp(due - 1)  # runs out as soon as the watermark reaches the due time
-            return
-    if state.exists:
+        new = pd.concat(list(batches))
+        new = new[new["order_id"].notna()]
+        new = new.assign(delivered=new["at"].where(new["due"].isna()))[list(STATE_FIELDS)]
+        orders = (pd.concat([orders, new]) if len(orders) else new).astype({"due": float, "delivered": float})
+        orders = orders.groupby("order_id", as_index=False, sort=False).agg({"customer_id": "last", "due": "last", "delivered": "min"})
+    in_time = orders["delivered"] < orders["due"]
+    overdue = ~in_time & (orders["due"] - 1 <= state.getCurrentWatermarkMs())
+    # Without a due time only the delivery is known: the other stream is behind.
+    waiting = orders[~in_time & ~overdue]
+    if len(waiting):
+        state.update(tuple(waiting[field].tolist() for field in STATE_FIELDS))
+        if waiting["due"].notna().any():
+            state.setTimeoutTimestamp(int(waiting["due"].min()) - 1)  # runs out as soon as the watermark reaches the first due time
+    elif state.exists:
         state.remove()
-    yield pd.DataFrame({"order_id": [order_id], "customer_id": [customer], "due": [due]})
+    if overdue.any():
+        yield orders.loc[overdue, ["order_id", "customer_id", "due"]].astype({"due": "int64"})
 
 
 def overdue_deliveries(placed: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -79,11 +77,12 @@ def overdue_deliveries(placed: DataFrame, delivered: DataFrame) -> DataFrame:
     reports = (
         _watched(placed)
         .union(_watched(delivered))
-        .groupBy("order_id")
+        .withColumn("group", F.pmod(F.xxhash64("order_id"), F.lit(GROUPS)))
+        .groupBy("group")
         .applyInPandasWithState(
             _follow,
             outputStructType="order_id string, customer_id string, due long",
-            stateStructType="customer_id string, due long, delivered long",
+            stateStructType="order_id array<string>, customer_id array<string>, due array<double>, delivered array<double>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )

@@ -96,6 +96,17 @@ def test_overdue_orders_once_and_state_forgotten(spark, scratch_dir):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2  # "open" and "next" aren't due yet
 
 
+def test_many_orders_are_followed_in_groups(spark, scratch_dir):
+    orders = spark.range(3000).selectExpr("string(id) order_id", "'c' customer_id", "timestamp_ntz'2018-05-01' + make_dt_interval(if(id % 10 = 0, 3, 90)) due", "timestamp_ntz'2018-05-01' at")
+    end = spark.createDataFrame([(None, None, None, DAY + dt.timedelta(days=9))], overdue.MESSAGE_SCHEMA)
+    orders.union(end).write.parquet(f"{scratch_dir}/placed")
+    end.write.parquet(f"{scratch_dir}/delivered")
+    query = overdue.start(spark, f"{scratch_dir}/placed", f"{scratch_dir}/delivered", scratch_dir)
+    query.awaitTermination()
+    assert sorted(int(r.order_id) for r in overdue.reports(spark, scratch_dir).collect()) == list(range(0, 3000, 10))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= overdue.GROUPS
+
+
 def test_nearest_sellers_look_past_empty_cells(spark):
     frame = lambda name, rows: spark.createDataFrame(rows, TABLE_SCHEMAS[name])
     where = {1: (-10.0, -50.0), 2: (-10.0, -49.9), 3: (-10.0, 179.95), 4: (-10.0, -179.95), 5: (60.0, 20.0), 6: (-10.1, -50.0)}
