@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from churnscope.operators import forest
 from churnscope.plans import classify, clustering
 from churnscope.plans.features import MODEL_FEATURES
 
@@ -74,6 +76,40 @@ def test_classifiers_learn_separable_classes(spark, model):
     assert acc["test"] >= 0.9
 
 
+def _noisy_sets(spark, n=3000, seed=8):
+    """Made-up persons whose class follows two features, apart from one in ten."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        x = [rng.random() for _ in range(5)]
+        label = int(x[0] > 0.5) + int(x[3] > 0.5) if rng.random() < 0.9 else rng.randrange(3)
+        rows.append(("train" if i % 3 else "test", f"p{i}", *x, rng.randrange(9), rng.randrange(9), label))
+    return spark.createDataFrame(rows, _separable_sets(spark, 1).schema)
+
+
+def test_forest_does_not_depend_on_partitions(spark):
+    sets = _noisy_sets(spark)
+    first, again = ({tuple(r) for r in classify.predictions(sets.repartition(n), "forest").collect()} for n in (1, 7))
+    assert first == again and len(first) == 3000
+    assert sum(r[2] == r[3] for r in first if r[0] == "test") > 800
+
+
+def test_trees_over_many_rows_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(forest, "GROUP_ROWS", 300)
+    found = classify.predictions(_noisy_sets(spark), "forest").collect()
+    assert len(found) == 3000
+    assert sum(r.label == r.prediction for r in found if r.split == "test") > 800
+
+
+def test_tree_grows_until_every_leaf_is_pure():
+    rng = np.random.default_rng(3)
+    codes = np.unique(rng.integers(0, forest.BINS, (2000, 7)).astype(np.uint8), axis=0)
+    label, drawn = rng.integers(0, 3, len(codes)), rng.integers(0, 4, len(codes))
+    tree = forest.grow(codes, label, drawn, 3, rng)
+    votes = tree.votes[forest.leaves(tree, codes)]
+    assert (votes.argmax(1) == label)[drawn > 0].mean() > 0.99
+
+
 def test_model_roundtrip_predicts_the_same(spark, scratch_dir):
     out = classify.model_roundtrip(_separable_sets(spark), scratch_dir + "/model").collect()
     assert out and all(r.prediction_before == r.prediction_after for r in out)
