@@ -7,8 +7,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from churnscope.operators import forest
-from churnscope.plans import classify, clustering
+from churnscope.operators import forest, stats
+from churnscope.plans import classify, clustering, rfm
 from churnscope.plans.features import MODEL_FEATURES
 
 KEY = "customer_unique_id"
@@ -185,3 +185,17 @@ def test_alike_customers_are_one_cluster(spark):
     wide = _wide(spark, 1)
     labels, kept = clustering.scaled_customer_clusters(wide)
     assert kept == [] and [r.cluster for r in labels.collect()] == [0]
+
+
+def test_one_short_aggregate_serves_all_correlations(spark):
+    rng = random.Random(7)
+    rows = [(float(i), None if i % 5 == 0 else rng.random(), 2.0, i % 7) for i in range(50)]
+    df = spark.createDataFrame(rows, "d double, b double, c double, a long")
+    pairs = stats.correlation_pairs(df, df.columns)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("covar_samp") <= 1
+    found = {(r.feature_a, r.feature_b): r.r for r in pairs.collect()}
+    full = [r for r in rows if r[1] is not None]
+    assert found["b", "d"] == pytest.approx(np.corrcoef([r[0] for r in full], [r[1] for r in full])[0, 1])
+    assert found["a", "d"] == pytest.approx(np.corrcoef([r[0] for r in rows], [r[3] for r in rows])[0, 1])
+    assert len(found) == 6 and found["a", "c"] is None
+    assert [r.r for r in stats.correlation_pairs(df.limit(0), df.columns).collect()] == [None] * 6
