@@ -44,6 +44,18 @@ from churnscope.sources.tables import load_fact_tables
 KEY = "customer_unique_id"
 SEED = 42
 CONSENSUS_NAMES = ("one-off", "potentially loyal", "loyal")
+SHARED_COLUMNS = (
+    KEY,
+    "order_id",
+    "product_id",
+    "order_purchase_timestamp",
+    "payment_value",
+    "payment_installments",
+    "price",
+    "review_score",
+    "product_category_name_english",
+    "customer_city",
+)
 
 
 def _vectors(df: DataFrame, cols) -> DataFrame:
@@ -200,18 +212,27 @@ def _clean(spark, data_dir):
     return clean_order_fact(load_fact_tables(spark, data_dir))
 
 
-def kmeans_segments_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def _shared_clean(spark, data_dir):
+    """The clean fact's columns that profiles and risk labels read, written once for several jobs."""
+    return materialized(_clean(spark, data_dir).select(*SHARED_COLUMNS), "clean_fact")
+
+
+def kmeans_segments_job(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, fact: DataFrame | None = None
+) -> DataFrame:
     """Cluster the profiles and write (person, cluster) labels as JSON lines."""
-    profiles = materialized(customer_profiles(_clean(spark, data_dir)))
+    profiles = materialized(customer_profiles(_clean(spark, data_dir) if fact is None else fact))
     labels = kmeans_segments(profiles)
     path = out_path or new_output_dir(spark, "kmeans_segments")
     write_labels(labels, KEY, "cluster", path)
     return read_labels(spark, path, SEGMENT_LABEL_SCHEMA)
 
 
-def cluster_labels_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def cluster_labels_job(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, fact: DataFrame | None = None
+) -> DataFrame:
     """Cluster the kept wide features and write them with the labels as CSV."""
-    wide = materialized(wide_profiles(_clean(spark, data_dir)))
+    wide = materialized(wide_profiles(_clean(spark, data_dir) if fact is None else fact))
     labels = cluster_labels(wide)
     path = out_path or new_output_dir(spark, "cluster_labels")
     write_csv(labels, path)
@@ -248,8 +269,9 @@ def consensus_segments_job(spark: SparkSession, data_dir: str, out_path: str | N
     """Run the label jobs, read their files back, combine and write CSV."""
     risk_path = new_output_dir(spark, "churn_risk_labels")
     cluster_path = new_output_dir(spark, "cluster_labels")
-    churn_risk_labels_job(spark, data_dir, risk_path)
-    cluster_labels_job(spark, data_dir, cluster_path)
+    fact = _shared_clean(spark, data_dir)
+    churn_risk_labels_job(spark, data_dir, risk_path, fact)
+    cluster_labels_job(spark, data_dir, cluster_path, fact)
     risk = read_labels(spark, risk_path, LABEL_SCHEMA)
     clusters = read_labels(spark, cluster_path, CLUSTER_LABEL_SCHEMA, fmt="csv")
     consensus = consensus_segments(risk, clusters)
@@ -259,9 +281,10 @@ def consensus_segments_job(spark: SparkSession, data_dir: str, out_path: str | N
 
 
 def cluster_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    segments = kmeans_segments_job(spark, data_dir)
-    research = cluster_labels_job(spark, data_dir)
-    risk = churn_risk_labels_job(spark, data_dir)
+    fact = _shared_clean(spark, data_dir)
+    segments = kmeans_segments_job(spark, data_dir, fact=fact)
+    research = cluster_labels_job(spark, data_dir, fact=fact)
+    risk = churn_risk_labels_job(spark, data_dir, fact=fact)
     consensus = consensus_segments(risk, research)
     return cluster_sizes(
         {

@@ -199,3 +199,12 @@ def test_one_short_aggregate_serves_all_correlations(spark):
     assert found["a", "d"] == pytest.approx(np.corrcoef([r[0] for r in rows], [r[3] for r in rows])[0, 1])
     assert len(found) == 6 and found["a", "c"] is None
     assert [r.r for r in stats.correlation_pairs(df.limit(0), df.columns).collect()] == [None] * 6
+
+
+def test_cluster_sizes_join_the_tables_once(spark, small_dir, monkeypatch):
+    loads = []
+    for module in (clustering, rfm):
+        load = module.load_fact_tables
+        monkeypatch.setattr(module, "load_fact_tables", lambda *a, load=load: loads.append(a) or load(*a))
+    sizes = clustering.cluster_sizes_job(spark, small_dir).collect()
+    assert len(loads) == 1 and {r.source for r in sizes} == {"kmeans", "research", "consensus"}
