@@ -1,11 +1,11 @@
 """The wide export: raw dumps turned into one wide, de-duplicated CSV table.
 
-Item side: sellers RIGHT JOIN order_lines (exact repeats removed), LEFT JOIN
-products and the category translation. Order side: order_headers INNER JOIN
-order_payments INNER JOIN buyers LEFT JOIN order_reviews. The order side is
-LEFT JOINed to the item side on order_id, then to a coordinate-free geography
-(distinct zip, city, state rows of geolocation) twice: for the seller's zip and
-the customer's zip, with prefixed column names.
+Item side: sellers RIGHT JOIN order_lines, LEFT JOIN products and the category
+translation, exact repeats removed. Order side: order_headers INNER JOIN buyers
+INNER JOIN order_payments LEFT JOIN order_reviews. Sellers and buyers are LEFT
+JOINed to a coordinate-free geography (distinct zip, city, state rows of
+geolocation) by their zip, with prefixed column names. The order side is LEFT
+JOINed to the item side on order_id.
 
 Exact repeats are removed and one row is kept per value of all columns except
 the two geography city spellings; of those, the smallest (seller city,
@@ -61,35 +61,39 @@ def geography(geo: DataFrame, prefix: str) -> DataFrame:
     return places.toDF(*[f"{prefix}{c}" for c in places.columns])
 
 
+def with_geography(df: DataFrame, geo: DataFrame, prefix: str, zip_col: str) -> DataFrame:
+    """``df`` with the geography of its zip prefix, columns prefixed."""
+    places = geography(geo, prefix)
+    return df.join(places, df[zip_col] == places[f"{prefix}geolocation_zip_code_prefix"], "left")
+
+
 def wide_export(t: Tables) -> DataFrame:
-    """Every input column once, geography prefixed, de-duplicated."""
+    """Every input column once, geography prefixed, de-duplicated.
+
+    Sellers and buyers get their geography before they meet the orders. Both sides are
+    then dealt out by order, as are the wide rows, which so are never shuffled themselves.
+    """
+    geo = t.get("geolocation")
     items = (
-        t.get("sellers")
+        with_geography(t.get("sellers"), geo, "seller_", "seller_zip_code_prefix")
         .join(t.get("order_lines"), "seller_id", "right")
-        .distinct()
         .join(t.get("products"), "product_id", "left")
         .join(t.get("category_translation"), "product_category_name", "left")
+        .repartition("order_id")
+        .distinct()
     )
     orders = (
         t.get("order_headers")
+        .join(with_geography(t.get("buyers"), geo, "customer_", "customer_zip_code_prefix"), "customer_id")
         .join(t.get("order_payments"), "order_id")
-        .join(t.get("buyers"), "customer_id")
         .join(t.get("order_reviews"), "order_id", "left")
     )
     wide = orders.join(items, "order_id", "left")
-    seller_geo = geography(t.get("geolocation"), "seller_")
-    customer_geo = geography(t.get("geolocation"), "customer_")
-    wide = wide.join(
-        seller_geo,
-        wide["seller_zip_code_prefix"] == seller_geo["seller_geolocation_zip_code_prefix"],
-        "left",
-    )
-    wide = wide.join(
-        customer_geo,
-        wide["customer_zip_code_prefix"] == customer_geo["customer_geolocation_zip_code_prefix"],
-        "left",
-    )
-    return distinct_ignoring(wide, CITY_SPELLINGS)
+    sides = ("order_headers", "order_payments", "buyers", "order_reviews")
+    first = [c for name in sides for c in t.get(name).columns]
+    places = [c for c in wide.columns if c.startswith("seller_geo")] + [c for c in wide.columns if c.startswith("customer_geo")]
+    rest = [c for c in wide.columns if c not in places]
+    return distinct_ignoring(wide.select(*dict.fromkeys([*first, *rest, *places])), CITY_SPELLINGS)
 
 
 def export_from_tables(spark: SparkSession, t: Tables, out_path: str) -> DataFrame:

@@ -15,8 +15,8 @@ from churnscope.sources.tables import Tables, conform
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row, no index, overwriting ``path``.
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """CSV with a header row, no index, overwriting ``path``; plain text unless a ``compression`` is named.
 
     Quotes are escaped by doubling (as most CSV readers expect) and leading or
     trailing spaces are kept, so padded text survives a round trip.
@@ -28,6 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("compression", compression)
         .csv(path)
     )
 
