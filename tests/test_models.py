@@ -101,6 +101,19 @@ def test_trees_over_many_rows_are_divided(spark, monkeypatch):
     assert sum(r.label == r.prediction for r in found if r.split == "test") > 800
 
 
+def test_forest_keeps_persons_off_the_driver(spark, monkeypatch):
+    sets = _noisy_sets(spark)
+    for divided in (False, True):
+        if divided:
+            monkeypatch.setattr(forest, "GROUP_ROWS", 300)
+        with monkeypatch.context() as m:
+            m.setattr(type(sets), "toPandas", lambda self: pytest.fail("rows were sent to the driver"))
+            found = classify.predictions(sets, "forest")
+        assert found.count() == 3000
+    unlearned = classify.predictions(sets.where("split = 'test'"), "forest")
+    assert {r.prediction for r in unlearned.collect()} == {0}
+
+
 def test_tree_grows_until_every_leaf_is_pure():
     rng = np.random.default_rng(3)
     codes = np.unique(rng.integers(0, forest.BINS, (2000, 7)).astype(np.uint8), axis=0)
