@@ -1,6 +1,7 @@
 """Clustering and classifiers on planted, well-separated data; metric tables by rule."""
 
 import random
+import threading
 
 import numpy as np
 import pytest
@@ -123,6 +124,17 @@ def test_tree_grows_until_every_leaf_is_pure():
     assert (votes.argmax(1) == label)[drawn > 0].mean() > 0.99
 
 
+def test_boosted_models_of_all_classes_are_fitted_at_the_same_time(spark, monkeypatch):
+    together, fit = threading.Barrier(len(classify.CLASSES), timeout=30), classify.GBTClassifier._fit
+
+    def waiting(self, data):
+        together.wait()  # fails unless the other classes' fits have started too
+        return fit(self, data)
+
+    monkeypatch.setattr(classify.GBTClassifier, "_fit", waiting)
+    assert classify.predictions(_separable_sets(spark, 5), "boosted", rounds=1).count() == 30
+
+
 def test_model_roundtrip_predicts_the_same(spark, scratch_dir):
     out = classify.model_roundtrip(_separable_sets(spark), scratch_dir + "/model").collect()
     assert out and all(r.prediction_before == r.prediction_after for r in out)
